@@ -12,4 +12,13 @@ Subpackages:
 * ``streaming`` - Structured Streaming jobs over the change topic.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions defined in this package (user functions, grouped maps, stream
+# callbacks) are shipped to Python workers by value, so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
