@@ -159,3 +159,55 @@ def latest_change_per_key(changes: DataFrame, ops: list[str] | None = None) -> D
         .agg(last.alias("_last"))
         .select("Order_ID", "Product_ID", "_last.*")
     )
+
+
+def _sql_int(path: str, dtype: str = "INTEGER") -> str:
+    return (
+        f"CASE WHEN json_type(j, '{path}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract_string(j, '{path}') AS {dtype}) END"
+    )
+
+
+def _sql_float(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+        f"THEN TRY_CAST(json_extract_string(j, '{path}') AS FLOAT) END"
+    )
+
+
+def _sql_key_int(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(k, '{path}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract_string(k, '{path}') AS INTEGER) END"
+    )
+
+
+# DuckDB: the change topic decoded into typed fields (a CTE named ``decoded``).
+# A field of the wrong JSON type, out of range, missing or null reads as null.
+DECODED_MESSAGES_SQL = f"""
+raw_messages AS (
+    SELECT topic, kafka_partition, msg_offset, broker_ts,
+           CASE WHEN json_valid(try(decode(value))) THEN json(try(decode(value))) END AS j,
+           CASE WHEN json_valid(try(decode(msg_key))) THEN json(try(decode(msg_key))) END AS k
+    FROM change_messages
+),
+decoded AS (
+    SELECT topic, kafka_partition, msg_offset, broker_ts, j,
+           {_sql_int('$.payload.after.Order_ID')} AS Order_ID,
+           {_sql_int('$.payload.after.Product_ID')} AS Product_ID,
+           {_sql_int('$.payload.after.Amount')} AS Amount,
+           {_sql_float('$.payload.after.Price_Sold')} AS Price_Sold,
+           {_sql_float('$.payload.after.Margin')} AS Margin,
+           CASE WHEN json_type(j, '$.payload.source.version') = 'VARCHAR'
+                THEN json_extract_string(j, '$.payload.source.version') END AS version,
+           {_sql_int('$.payload.source.ts_ms', 'BIGINT')} AS ts_ms,
+           CASE WHEN json_type(j, '$.payload.op') = 'VARCHAR'
+                THEN json_extract_string(j, '$.payload.op') END AS op,
+           {_sql_key_int('$.Order_ID')} AS key_order,
+           {_sql_key_int('$.Product_ID')} AS key_product
+    FROM raw_messages
+),
+timed AS (
+    SELECT *, CASE WHEN ts_ms IS NOT NULL THEN epoch_ms(ts_ms) END AS event_time FROM decoded
+)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.cdc import (
+    DECODED_MESSAGES_SQL,
     ORDER_ITEM_FIELDS,
     decode_changes,
     decode_messages,
@@ -131,3 +132,89 @@ def match_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = read_table(spark, tables_dir, "order_item_snapshot")
     source = update_source(read_table(spark, tables_dir, "change_messages"))
     return match_counts(target, source, ["Order_ID", "Product_ID"])
+
+
+# DuckDB statements of the same results, used to test the jobs above.
+
+DECODED_CHANGES_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT topic, kafka_partition, msg_offset, Order_ID, Product_ID, Amount, Price_Sold, Margin,
+       version, ts_ms, event_time
+FROM timed
+"""
+
+PRODUCT_WINDOW_TOTALS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+bucketed AS (
+    SELECT Product_ID, Price_Sold, ts_ms - (((ts_ms % 300000) + 300000) % 300000) AS w
+    FROM timed WHERE ts_ms IS NOT NULL
+)
+SELECT {{'start': epoch_ms(w), 'end': epoch_ms(w + 300000)}} AS window, Product_ID,
+       SUM(CAST(Price_Sold AS DOUBLE)) AS Total_Price_Sold_Per_5_Minutes
+FROM bucketed GROUP BY w, Product_ID
+"""
+
+LOW_MARGIN_ALERTS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT topic, kafka_partition, msg_offset, Order_ID, Product_ID, Margin, event_time
+FROM timed WHERE CAST(Margin AS DOUBLE) < 0.1
+"""
+
+# Changes: parsed value, both key ids, op c/u/d; the last per key wins.
+LAST_CHANGE_PER_KEY_SQL = """
+changes AS (
+    SELECT key_order, key_product, op, Amount, Price_Sold, Margin, ts_ms, broker_ts,
+           kafka_partition, msg_offset
+    FROM decoded
+    WHERE j IS NOT NULL AND key_order IS NOT NULL AND key_product IS NOT NULL
+      AND op IN ('c', 'u', 'd')
+),
+last_change AS (
+    SELECT * FROM changes
+    QUALIFY row_number() OVER (
+        PARTITION BY key_order, key_product
+        ORDER BY ts_ms DESC NULLS LAST, broker_ts DESC, kafka_partition DESC, msg_offset DESC) = 1
+)
+"""
+
+CURRENT_ORDER_ITEMS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}, {LAST_CHANGE_PER_KEY_SQL}
+SELECT s.Order_ID, s.Product_ID, s.Amount, s.Price_Sold, s.Margin
+FROM order_item_snapshot s
+WHERE NOT EXISTS (
+    SELECT 1 FROM last_change c WHERE c.key_order = s.Order_ID AND c.key_product = s.Product_ID)
+UNION ALL
+SELECT key_order, key_product, Amount, Price_Sold, Margin FROM last_change WHERE op <> 'd'
+"""
+
+PRODUCT_REFERENCE_COUNT_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+all_products AS (
+    SELECT Product_ID FROM order_item_snapshot
+    UNION ALL
+    SELECT Product_ID FROM timed
+)
+SELECT Product_ID, COUNT(*) AS rows FROM all_products GROUP BY Product_ID
+"""
+
+KNOWN_PRODUCTS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT Product_ID FROM order_item_snapshot
+UNION
+SELECT Product_ID FROM timed
+"""
+
+KEY_PRESENCE_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+t AS (SELECT Order_ID, Product_ID, COUNT(*) AS n FROM order_item_snapshot GROUP BY ALL),
+s AS (
+    SELECT key_order AS Order_ID, key_product AS Product_ID, COUNT(*) AS n
+    FROM decoded WHERE j IS NOT NULL AND op = 'u' GROUP BY ALL
+)
+SELECT CASE WHEN t.n IS NOT NULL THEN t.Order_ID ELSE s.Order_ID END AS Order_ID,
+       CASE WHEN t.n IS NOT NULL THEN t.Product_ID ELSE s.Product_ID END AS Product_ID,
+       CASE WHEN t.n IS NOT NULL AND s.n IS NOT NULL THEN 'both'
+            WHEN t.n IS NOT NULL THEN 'target_only' ELSE 'source_only' END AS side,
+       COALESCE(t.n, 0) AS target_rows, COALESCE(s.n, 0) AS source_rows
+FROM t FULL OUTER JOIN s ON t.Order_ID = s.Order_ID AND t.Product_ID = s.Product_ID
+"""

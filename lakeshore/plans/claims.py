@@ -139,3 +139,57 @@ def assert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def random_column(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Claims with an independent uniform number in [0, 1), repeatable by seed."""
     return claims(spark, tables_dir).withColumn("r", F.rand(seed))
+
+
+# DuckDB statements of the same results, used to test the jobs above.
+
+CLAIMS_AS_TEXT_SQL = """
+SELECT name, purchase, CAST(cost AS VARCHAR) AS cost, strftime(claimed_on, '%Y-%m-%d') AS claimed_on
+FROM claim_lines
+"""
+
+CLAIMS_SQL = """
+SELECT name, purchase, cost, claimed_on FROM claim_lines
+"""
+
+CLAIMS_INFERRED_SQL = """
+SELECT name, purchase, CAST(CAST(cost AS VARCHAR) AS DOUBLE) AS cost, claimed_on FROM claim_lines
+"""
+
+ORDER_ITEMS_FROM_JSON_SQL = """
+SELECT CAST(Amount AS BIGINT) AS Amount, CAST(CAST(Margin AS VARCHAR) AS DOUBLE) AS Margin,
+       CAST(Order_ID AS BIGINT) AS Order_ID, CAST(CAST(Price_Sold AS VARCHAR) AS DOUBLE) AS Price_Sold,
+       CAST(Product_ID AS BIGINT) AS Product_ID
+FROM order_item_snapshot
+"""
+
+CLAIM_TEXT_RECORDS_SQL = """
+WITH lines AS (
+    SELECT string_split(concat_ws(', ', COALESCE(name, ''), COALESCE(purchase, ''),
+                                  COALESCE(CAST(cost AS VARCHAR), '')), ',') AS f
+    FROM claim_lines
+)
+SELECT NULLIF(trim(f[1]), '') AS name, NULLIF(trim(f[2]), '') AS purchase,
+       TRY_CAST(NULLIF(trim(f[3]), '') AS FLOAT) AS cost
+FROM lines
+"""
+
+CLAIMS_BY_PURCHASE_FOLDER_SQL = """
+SELECT name, cost, claimed_on, NULLIF(purchase, '') AS purchase FROM claim_lines
+"""
+
+LATEST_MONTH_DOUBLED_SQL = """
+WITH m AS (SELECT *, CAST(date_trunc('month', claimed_on) AS DATE) AS claim_month FROM claim_lines),
+latest AS (SELECT max(claim_month) AS lm FROM m)
+SELECT name, purchase,
+       CASE WHEN claim_month = (SELECT lm FROM latest) THEN CAST(cost * 2 AS FLOAT) ELSE cost END AS cost,
+       claimed_on, claim_month
+FROM m
+"""
+
+SAVE_MODE_OUTCOMES_SQL = """
+WITH n AS (SELECT COUNT(*) AS n FROM claim_lines)
+SELECT CAST(step AS INTEGER) AS step, mode, raised, CAST(factor * n AS BIGINT) AS rows_after
+FROM (VALUES (1, 'overwrite', false, 1), (2, 'ignore', false, 1), (3, 'append', false, 2),
+             (4, 'error', true, 2), (5, 'overwrite', false, 1)) AS v(step, mode, raised, factor), n
+"""

@@ -111,7 +111,7 @@ def vector_udf_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_of_values(values: pd.Series) -> float:
     """Caller's aggregate: mean of the non-null values, None when there are none."""
-    present = values.dropna()
+    present = values.astype("float64").dropna()
     return float(present.mean()) if len(present) else None
 
 
@@ -141,3 +141,38 @@ def row_to_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in snapshot.columns:
         entries += [F.lit(c), F.col(c).cast("string")]
     return snapshot.select(F.create_map(*entries).alias("fields"))
+
+
+# DuckDB statements of the same results, used to test the jobs above.
+
+ALLOWABLE_TOTALS_SQL = """
+SELECT name,
+       CAST(COALESCE(SUM(CASE WHEN purchase IS DISTINCT FROM 'Drink' THEN CAST(cost AS DOUBLE) END), 0)
+            AS FLOAT) AS TotalCostOfAllowableExpenses
+FROM claim_lines GROUP BY name
+"""
+
+ORDER_ID_LABELS_SQL = """
+SELECT Order_ID, 'The id is ' || CAST(Order_ID AS VARCHAR) AS label FROM order_item_snapshot
+"""
+
+PRODUCT_PLUS_100_SQL = """
+SELECT Product_ID, COALESCE(Product_ID, 0) + 100 AS plus_100 FROM order_item_snapshot
+"""
+
+ORDER_PLUS_100_SQL = """
+SELECT Order_ID, CAST(Order_ID AS BIGINT) + 100 AS added FROM order_item_snapshot
+"""
+
+AMOUNT_ARITHMETIC_SQL = """
+SELECT Amount, Product_ID, CAST(Amount AS BIGINT) + 100 AS plus_100,
+       CAST(Amount AS BIGINT) * 100 // 2 AS half_of_hundredfold,
+       CAST(Amount AS BIGINT) + CAST(Product_ID AS BIGINT) AS pair_sum
+FROM order_item_snapshot
+"""
+
+MEAN_PRICE_PER_PRODUCT_SQL = """
+SELECT Product_ID, AVG(CAST(Price_Sold AS DOUBLE)) AS mean_price,
+       AVG(CAST(Price_Sold AS DOUBLE)) AS mean_price_api
+FROM order_item_snapshot GROUP BY Product_ID
+"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.cdc import ARRIVAL_ORDER, decode_messages
+from lakeshore.functions.cdc import ARRIVAL_ORDER, DECODED_MESSAGES_SQL, decode_messages
 from lakeshore.operators.scan import exclusive_running_max
 from lakeshore.session import read_table
 
@@ -106,3 +106,42 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.filter("late").select(
         "topic", "kafka_partition", "msg_offset", "Product_ID", "event_time", "window_end", "watermark"
     )
+
+
+# DuckDB statements of the same results, used to test the jobs above: the
+# watermark before each message is a running maximum over earlier arrivals.
+JUDGED_MESSAGES_SQL = f"""
+{DECODED_MESSAGES_SQL},
+scanned AS (
+    SELECT *, epoch_us(event_time) AS t,
+           max(epoch_us(event_time)) OVER (
+               ORDER BY broker_ts, kafka_partition, msg_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+    FROM timed WHERE event_time IS NOT NULL
+),
+judged AS (
+    SELECT *, t - (((t % 300000000) + 300000000) % 300000000) AS ws,
+           COALESCE(t - (((t % 300000000) + 300000000) % 300000000) + 300000000
+                    <= max_before - 30000000, false) AS late
+    FROM scanned
+)
+"""
+
+LATE_MESSAGES_SQL = f"""
+WITH {JUDGED_MESSAGES_SQL}
+SELECT topic, kafka_partition, msg_offset, Product_ID, event_time,
+       make_timestamp(ws + 300000000) AS window_end, make_timestamp(max_before - 30000000) AS watermark
+FROM judged WHERE late
+"""
+
+CLOSED_WINDOW_TOTALS_SQL = f"""
+WITH {JUDGED_MESSAGES_SQL},
+totals AS (
+    SELECT ws, Product_ID, SUM(CAST(Price_Sold AS DOUBLE)) AS total
+    FROM judged WHERE NOT late GROUP BY ws, Product_ID
+)
+SELECT {{'start': make_timestamp(ws), 'end': make_timestamp(ws + 300000000)}} AS window,
+       Product_ID, total AS Total_Price_Sold_Per_5_Minutes
+FROM totals
+WHERE ws + 300000000 <= (SELECT max(t) FROM judged) - 30000000
+"""

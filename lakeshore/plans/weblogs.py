@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.weblog import (
+    COMBINED_LOG_PATTERN,
     log_bytes,
     log_group,
     log_matches,
@@ -136,3 +137,61 @@ def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
 def row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web log line with its own unique 64-bit id."""
     return with_row_ids(read_table(spark, tables_dir, "access_log").select("log_file", "value"))
+
+
+# DuckDB statements of the same results, used to test the jobs above.
+_P = COMBINED_LOG_PATTERN
+
+PARSED_LOG_SQL = f"""
+parsed AS (
+    SELECT log_file, value,
+           regexp_extract(value, '{_P}', 1) AS client,
+           regexp_extract(value, '{_P}', 3) AS "user",
+           regexp_extract(value, '{_P}', 4) AS request_time,
+           regexp_extract(value, '{_P}', 5) AS uri,
+           TRY_CAST(NULLIF(regexp_extract(value, '{_P}', 6), '') AS INTEGER) AS status,
+           TRY_CAST(regexp_extract(value, '{_P}', 7) AS BIGINT) AS bytes,
+           regexp_extract(value, '{_P}', 1) <> '' AS matched
+    FROM access_log
+)
+"""
+
+BYTES_AND_REQUESTS_PER_USER_URI_SQL = f"""
+WITH {PARSED_LOG_SQL}
+SELECT "user", uri, SUM(bytes) AS TotalBytesPerUser, COUNT(*) AS RequestsPerUser
+FROM parsed GROUP BY "user", uri
+"""
+
+TOP_URIS_BY_BYTES_SQL = f"""
+WITH {PARSED_LOG_SQL},
+per_uri AS (
+    SELECT uri, CAST(COALESCE(SUM(bytes), 0) AS BIGINT) AS total_bytes, COUNT(*) AS requests
+    FROM parsed WHERE matched GROUP BY uri
+)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, uri ASC) AS INTEGER) AS rank,
+       uri, total_bytes, requests
+FROM per_uri
+QUALIFY rank <= 20
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+WITH {PARSED_LOG_SQL},
+timed AS (
+    SELECT *, timezone('UTC', try_strptime(regexp_replace(request_time, '\\s', ' ', 'g'),
+                                           '%d/%b/%Y:%H:%M:%S %z')) AS ts
+    FROM parsed WHERE matched
+)
+SELECT date_trunc('hour', ts) AS hour, COUNT(*) AS requests,
+       CAST(COALESCE(SUM(bytes), 0) AS BIGINT) AS total_bytes, COUNT(DISTINCT client) AS clients
+FROM timed WHERE ts IS NOT NULL GROUP BY date_trunc('hour', ts)
+"""
+
+STATUS_COUNTS_SQL = f"""
+WITH {PARSED_LOG_SQL}
+SELECT status, COUNT(*) AS lines, SUM(bytes) AS bytes FROM parsed GROUP BY status
+"""
+
+REJECTED_LINES_SQL = f"""
+WITH {PARSED_LOG_SQL}
+SELECT log_file, value, COUNT(*) AS lines FROM parsed WHERE NOT matched GROUP BY log_file, value
+"""
