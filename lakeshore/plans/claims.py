@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.quality import assert_rows_satisfy
 from lakeshore.session import read_table, scratch_dir
 from lakeshore.sources.files import (
+    NULL_MARKER,
     overwrite_partitions,
     read_csv_inferred,
     read_csv_text,
@@ -33,8 +34,8 @@ def claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims written as '|'-separated CSV with a header, read back as text columns."""
     path = scratch_dir(spark, "claims-psv")
-    write_csv(claims(spark, tables_dir), path, header=True, sep="|")
-    return read_csv_text(spark, path, header=True, sep="|")
+    write_csv(claims(spark, tables_dir), path, header=True, sep="|", null_value=NULL_MARKER)
+    return read_csv_text(spark, path, header=True, sep="|", null_value=NULL_MARKER)
 
 
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
