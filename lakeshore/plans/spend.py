@@ -22,7 +22,7 @@ from lakeshore.session import read_table, scratch_dir
 from lakeshore.sources.spend_csv import (
     KEPT_COLUMNS,
     file_attributes,
-    kept_columns,
+    file_headers,
     promoted_headers,
     raw_records,
 )
@@ -32,14 +32,17 @@ RULES = ["schema", "has_date", "has_rows", "supplier_minimum"]
 RECORD_COLUMNS = ["file_name", "line_no"] + KEPT_COLUMNS
 
 
-def ingest_spend(lines: DataFrame) -> DataFrame:
+def ingest_spend(lines: DataFrame, headers: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Clean typed spend records, one per data record with Supplier and Reference.
 
     Columns: file_name, line_no, Date (date), Expense_Type, Expense_Area,
     Supplier, Reference (strings), Amount (float), plus amount_text (the
     trimmed raw amount), date_format (the file's chosen format) and kept.
     """
-    raw = raw_records(lines).filter(F.col("Supplier").isNotNull() & F.col("Reference").isNotNull())
+    info, width = headers if headers is not None else file_headers(lines)
+    raw = raw_records(lines, info, width).filter(
+        F.col("Supplier").isNotNull() & F.col("Reference").isNotNull()
+    )
     per_file = raw.groupBy("file_name").agg(
         F.count(parse_month(F.col("Date"), LONG_MONTH_FORMAT)).alias("_long_dates")
     )
@@ -67,9 +70,9 @@ def ingest_spend(lines: DataFrame) -> DataFrame:
     )
 
 
-def spend_records(lines: DataFrame) -> DataFrame:
+def spend_records(lines: DataFrame, headers: tuple[DataFrame, int] | None = None) -> DataFrame:
     """The published record columns of ``ingest_spend``."""
-    return ingest_spend(lines).select(*RECORD_COLUMNS)
+    return ingest_spend(lines, headers).select(*RECORD_COLUMNS)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,15 +89,10 @@ def expense_header_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promoted_headers(_lines(spark, tables_dir))
 
 
-def file_kept_columns(lines: DataFrame) -> DataFrame:
+def file_kept_columns(lines: DataFrame, headers: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Per file, the kept column names in file order (empty when none)."""
-    headers = promoted_headers(lines)
-    per_file = headers.groupBy("file_name").agg(
-        F.array_sort(F.collect_list(F.struct("col_index", "header"))).alias("_h")
-    )
-    return per_file.select(
-        "file_name", kept_columns(F.transform("_h", lambda s: s["header"])).alias("kept")
-    )
+    info, _ = headers if headers is not None else file_headers(lines)
+    return info.select("file_name", "kept")
 
 
 def expense_keep_named_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,13 +115,14 @@ def all_files(lines: DataFrame) -> DataFrame:
 
 def date_fallback_of(lines: DataFrame) -> DataFrame:
     """Per file: chosen date format and counts of parsed and unparsed records."""
-    recs = ingest_spend(lines)
+    headers = file_headers(lines)
+    recs = ingest_spend(lines, headers)
     counts = recs.groupBy("file_name").agg(
         F.count("Date").alias("parsed"),
         F.count(F.lit(1)).alias("_n"),
         F.max("date_format").alias("_fmt"),
     )
-    kept = file_kept_columns(lines)
+    kept = file_kept_columns(lines, headers)
     files = all_files(lines).join(kept, "file_name", "left").join(counts, "file_name", "left")
     has_date = F.coalesce(F.array_contains("kept", "Date"), F.lit(False))
     parsed = F.coalesce("parsed", F.lit(0))
@@ -158,20 +157,23 @@ def supplier_minimum_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supplier_minimum_violations(spend_records(_lines(spark, tables_dir)))
 
 
-def validate_files(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def validate_files(
+    lines: DataFrame, records: DataFrame | None = None, headers: tuple[DataFrame, int] | None = None
+) -> DataFrame:
     """Per file, one row per rule with ``passed`` and the file's overall ``valid``.
 
     Rules: 'schema' (the kept columns are exactly the six, in order),
     'has_date', 'has_rows', 'supplier_minimum'.  Every rule is reported.
     """
-    recs = records if records is not None else spend_records(lines)
+    headers = headers if headers is not None else file_headers(lines)
+    recs = records if records is not None else spend_records(lines, headers)
     counts = recs.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("Date").alias("_dated")
     )
     failing = (
         supplier_minimum_violations(recs).groupBy("file_name").agg(F.count(F.lit(1)).alias("_bad"))
     )
-    kept = file_kept_columns(lines)
+    kept = file_kept_columns(lines, headers)
     files = (
         all_files(lines)
         .join(kept, "file_name", "left")
@@ -191,9 +193,11 @@ def validate_files(lines: DataFrame, records: DataFrame | None = None) -> DataFr
     return files.select("file_name", F.inline(checks), valid.alias("valid"))
 
 
-def file_validity(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def file_validity(
+    lines: DataFrame, records: DataFrame | None = None, headers: tuple[DataFrame, int] | None = None
+) -> DataFrame:
     """One row per file: file_name and valid."""
-    return validate_files(lines, records).groupBy("file_name").agg(F.min("valid").alias("valid"))
+    return validate_files(lines, records, headers).groupBy("file_name").agg(F.min("valid").alias("valid"))
 
 
 def expense_batch_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

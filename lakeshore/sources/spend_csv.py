@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.session import cut_lineage
+
 # Options of the spend-file CSV dialect.
 CSV_OPTIONS = {
     "sep": ",",
@@ -51,8 +53,23 @@ def field_count(line: Column) -> Column:
 
 
 def parse_fields(line: Column, width: int) -> Column:
-    """The line's first ``width`` CSV fields as an array of strings (empty → null)."""
+    """The line's first ``width`` CSV fields as an array of strings (empty → null).
+
+    The struct from ``from_csv`` is referenced once per field; callers that
+    parse many lines select it into its own column first (``parsed_struct``)
+    so the parser runs once per line.
+    """
     parsed = F.from_csv(line, _csv_schema(width), CSV_OPTIONS)
+    return fields_of(parsed, width)
+
+
+def parsed_struct(line: Column, width: int) -> Column:
+    """The raw ``from_csv`` struct of a line (fields ``_c0`` …)."""
+    return F.from_csv(line, _csv_schema(width), CSV_OPTIONS)
+
+
+def fields_of(parsed: Column, width: int) -> Column:
+    """Array of a parsed struct's fields, with empty or blank fields as null."""
     return F.array(
         *[F.when(F.trim(parsed[f"_c{i}"]) != F.lit(""), parsed[f"_c{i}"]) for i in range(width)]
     )
@@ -92,22 +109,26 @@ def header_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_width(headers: DataFrame) -> int:
-    """The widest header over all files (one small aggregate brought to the driver)."""
-    row = headers.agg(F.max("header_fields").alias("w")).first()
+def parse_width(lines: DataFrame) -> int:
+    """The most CSV fields on any record line (one aggregate brought to the driver)."""
+    row = record_lines(lines).agg(F.max(field_count(F.col("line"))).alias("w")).first()
     return max(int(row["w"] or 1), 1)
 
 
-def file_headers(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Per file: header_no and the header names array; plus the parse width."""
+def file_headers(lines: DataFrame, width: int | None = None) -> tuple[DataFrame, int]:
+    """Per file: header_no, the header names array and the kept names; plus the parse width.
+
+    The per-file table is small (one row per file) and is checkpointed, so the
+    many later uses do not repeat header discovery.
+    """
+    width = width or parse_width(lines)
     headers = header_lines(lines)
-    width = header_width(headers)
     info = headers.select(
         "file_name",
         "header_no",
         F.slice(parse_fields(F.col("header_line"), width), 1, F.col("header_fields")).alias("header"),
-    )
-    return info, width
+    ).withColumn("kept", kept_columns(F.col("header")))
+    return cut_lineage(info), width
 
 
 def promoted_headers(lines: DataFrame) -> DataFrame:
@@ -124,27 +145,29 @@ def kept_columns(header: Column) -> Column:
     return F.transform(kept, lambda h: F.replace(h, F.lit(" "), F.lit("_")))
 
 
-def raw_records(lines: DataFrame) -> DataFrame:
+def raw_records(lines: DataFrame, info: DataFrame | None = None, width: int | None = None) -> DataFrame:
     """Data records with the kept fields as raw text, before any row is dropped.
 
     Columns: file_name, line_no, the six kept columns as strings (null when
-    the file lacks the column), and ``kept`` (the file's kept names).
+    the file lacks the column), and ``kept`` (the file's kept names).  Each
+    line is parsed once, in a projection of its own.
     """
-    info, width = file_headers(lines)
-    data = (
+    if info is None or width is None:
+        info, width = file_headers(lines, width)
+    # Lines are parsed before the per-file join, so filters on parsed fields
+    # that the optimizer pushes into the join refer to the parsed array and
+    # never re-inline the parser once per field.
+    parsed_lines = (
         record_lines(lines)
-        .join(info, "file_name")
-        .filter(F.col("line_no") > F.col("header_no"))
-        .select("file_name", "line_no", "header", parse_fields(F.col("line"), width).alias("_f"))
+        .select("file_name", "line_no", parsed_struct(F.col("line"), width).alias("_p"))
+        .select("file_name", "line_no", fields_of(F.col("_p"), width).alias("_f"))
     )
+    parsed = parsed_lines.join(
+        info.select("file_name", "header_no", "header", "kept"), "file_name"
+    ).filter(F.col("line_no") > F.col("header_no"))
     fields = F.col("_f")
     cols = []
     for header, name in zip(KEPT_HEADERS, KEPT_COLUMNS):
         pos = F.array_position("header", header)
         cols.append(F.when(pos > 0, F.get(fields, (pos - 1).cast("int"))).alias(name))
-    return data.select(
-        "file_name",
-        "line_no",
-        *cols,
-        kept_columns(F.col("header")).alias("kept"),
-    )
+    return parsed.select("file_name", "line_no", *cols, "kept")
