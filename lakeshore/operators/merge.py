@@ -48,7 +48,7 @@ class WhenMatched:
 
 
 class AmbiguousMergeError(ValueError):
-    """Raised when one target row matches more than one source row."""
+    """Raised when one target row matches more than one source row (eager check)."""
 
 
 def _key_condition(keys: Sequence[str], null_safe: bool) -> Column:
@@ -98,14 +98,29 @@ def merge_actions(
     tried in order and the first whose condition is TRUE applies.
     """
     cols = target.columns
-    if check:
-        check_unambiguous(target, source, keys, null_safe)
-
     src = source.select(
         *[F.col(c).alias(f"{SOURCE_PREFIX}{c}") for c in source.columns],
         F.lit(True).alias("__matched"),
     )
-    joined = target.join(src, _key_condition(keys, null_safe), "left")
+    if check:
+        # One row per source key (partially aggregated before the shuffle),
+        # with the number of source rows behind it.  A target row matching a
+        # key with several rows fails the job while the merge runs, so the
+        # check costs no extra pass over the target.
+        src_keys = [f"{SOURCE_PREFIX}{k}" for k in keys]
+        others = [c for c in src.columns if c not in src_keys]
+        per_key = src.groupBy(*src_keys).agg(
+            F.count(F.lit(1)).alias("__n"),
+            *[F.first(c).alias(c) for c in others],
+        )
+        joined = target.join(per_key, _key_condition(keys, null_safe), "left").filter(
+            F.assert_true(
+                F.coalesce(F.col("__n"), F.lit(0)) <= 1,
+                F.lit(f"merge is ambiguous: a target row matches several source rows on {list(keys)}"),
+            ).isNull()
+        )
+    else:
+        joined = target.join(src, _key_condition(keys, null_safe), "left")
     matched = F.coalesce(F.col("__matched"), F.lit(False))
 
     action = F.lit("keep")

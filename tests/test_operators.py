@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.history import UnknownColumnsError, VersionedTable, VersionNotAvailableError
 from lakeshore.operators.merge import (
     AmbiguousMergeError,
+    check_unambiguous,
     WhenMatched,
     match_counts,
     merge_actions,
@@ -63,8 +64,12 @@ def test_merge_clause_order_nulls_and_inserts(spark):
 def test_merge_fails_on_ambiguous_source(spark):
     target = _people(spark, [(1, "a")])
     source = _people(spark, [(1, "x"), (1, "y"), (7, "free"), (7, "twice")])
+    with pytest.raises(Exception, match="merge is ambiguous"):
+        merged_state(
+            merge_actions(target, source, ["id"], [WhenMatched(None, {"name": lambda t, s: s["name"]})])
+        ).collect()
     with pytest.raises(AmbiguousMergeError):
-        merge_actions(target, source, ["id"], [WhenMatched(None, {"name": lambda t, s: s["name"]})])
+        check_unambiguous(target, source, ["id"], null_safe=False)
     # repeated keys that match nothing are simply inserted
     ok = merge_actions(_people(spark, [(2, "b")]), source.filter("id = 7"), ["id"], [])
     assert sorted(r["name"] for r in merged_state(ok).collect()) == ["b", "free", "twice"]
