@@ -18,7 +18,7 @@ from lakeshore.functions.money import (
     clean_currency,
     parse_month,
 )
-from lakeshore.session import read_table, scratch_dir
+from lakeshore.session import read_table, scratch_dir, spread
 from lakeshore.sources.spend_csv import (
     KEPT_COLUMNS,
     file_attributes,
@@ -76,7 +76,7 @@ def spend_records(lines: DataFrame, headers: tuple[DataFrame, int] | None = None
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "expense_lines")
+    return spread(read_table(spark, tables_dir, "expense_lines"))
 
 
 def expense_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from lakeshore.functions.weblog import (
     log_time,
     utc_hour,
 )
-from lakeshore.session import read_table, scratch_dir
+from lakeshore.session import read_table, scratch_dir, spread
 
 
 def access_log_report_of(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -40,7 +40,7 @@ def access_log_report_of(lines: DataFrame, line_col: str = "value") -> DataFrame
 
 def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and requests per user and request line over all access-log lines."""
-    return access_log_report_of(read_table(spark, tables_dir, "access_log"))
+    return access_log_report_of(spread(read_table(spark, tables_dir, "access_log")))
 
 
 def _matched(lines: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def log_top_uris_of(lines: DataFrame, k: int = 20) -> DataFrame:
 
 def log_top_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 request lines that carried the most bytes."""
-    return log_top_uris_of(read_table(spark, tables_dir, "access_log"))
+    return log_top_uris_of(spread(read_table(spark, tables_dir, "access_log")))
 
 
 def log_hourly_traffic_of(lines: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def log_hourly_traffic_of(lines: DataFrame) -> DataFrame:
 
 def log_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes and distinct clients per UTC hour across all servers."""
-    return log_hourly_traffic_of(read_table(spark, tables_dir, "access_log"))
+    return log_hourly_traffic_of(spread(read_table(spark, tables_dir, "access_log")))
 
 
 def log_status_counts_of(lines: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def log_status_counts_of(lines: DataFrame) -> DataFrame:
 
 def log_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per HTTP status code, unparseable lines counted apart."""
-    return log_status_counts_of(read_table(spark, tables_dir, "access_log"))
+    return log_status_counts_of(spread(read_table(spark, tables_dir, "access_log")))
 
 
 def unparsed_lines_of(lines: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def quarantine_unparsed_lines(lines: DataFrame, quarantine_path: str) -> DataFra
 
 def log_unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the lines the combined-log pattern rejects, counted per file."""
-    lines = read_table(spark, tables_dir, "access_log")
+    lines = spread(read_table(spark, tables_dir, "access_log"))
     return quarantine_unparsed_lines(lines, scratch_dir(spark, "log-quarantine"))
 
 
@@ -136,7 +136,7 @@ def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
 
 def row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web log line with its own unique 64-bit id."""
-    return with_row_ids(read_table(spark, tables_dir, "access_log").select("log_file", "value"))
+    return with_row_ids(spread(read_table(spark, tables_dir, "access_log")).select("log_file", "value"))
 
 
 # DuckDB statements of the same results, used to test the jobs above.

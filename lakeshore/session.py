@@ -81,3 +81,17 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
             versions.append(int(name[2:]))
     return f"{root}/v={max(versions)}" if versions else None
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least the cluster's default parallelism.
+
+    A small table stored as one file scans as one partition, which leaves
+    CPU-heavy per-row work (regex parsing, XML parsing, tokenizing) on one
+    core.  Only then is the table repartitioned round-robin; a scan that
+    already has enough partitions is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
