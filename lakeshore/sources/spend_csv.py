@@ -171,3 +171,25 @@ def raw_records(lines: DataFrame, info: DataFrame | None = None, width: int | No
         pos = F.array_position("header", header)
         cols.append(F.when(pos > 0, F.get(fields, (pos - 1).cast("int"))).alias(name))
     return parsed.select("file_name", "line_no", *cols, "kept")
+
+
+def read_spend_files(
+    spark, folder: str, encoding: str = "ISO-8859-1", glob: str = "*.csv"
+) -> DataFrame:
+    """Spend CSV files under ``folder`` (any depth) as (file_name, line_no, line) rows.
+
+    Files are read as binary and decoded on the executors with ``encoding``,
+    then cut into physical lines (``\\n`` or ``\\r\\n``), numbered from 1.
+    ``file_name`` is the full path, which still holds the
+    ``spend/<unit>/<yyyy>/<mm>/`` layout the publishing job reads.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(folder)
+    )
+    text = F.decode(F.col("content"), encoding)
+    return files.select(
+        F.col("path").alias("file_name"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line")
+    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -226,3 +226,23 @@ def test_revised_files_update_and_insert_but_never_delete(spark):
     merged = publishing.revise_fact(records).collect()
     u1_jan = sorted((r["Reference"], r["Amount"]) for r in merged if r["unit"] == "u1" and r["Date"] and r["Date"].month == 1)
     assert u1_jan == [("R1", 31000.0), ("R2", 40000.0)]
+
+
+def test_spend_files_read_from_a_folder_in_latin_1(spark, workdir):
+    from pathlib import Path
+
+    from lakeshore.sources.spend_csv import read_spend_files
+
+    root = workdir.removeprefix("file:")
+    target = Path(root) / "spend" / "u9" / "2021" / "03"
+    target.mkdir(parents=True)
+    content = "\r\n".join(
+        ["Expenditure over £25,000", HEADER, row("March 2021", "IT", "Ops", "Café Noël", "R1", "£26,000.50"), ""]
+    )
+    (target / "spend-over-25k-2021-03.csv").write_bytes(content.encode("iso-8859-1"))
+    (target / "notes.txt").write_text("not a spend file")
+    lines = read_spend_files(spark, root)
+    assert lines.count() == 4
+    recs = spend.spend_records(lines).collect()
+    assert [(r["Supplier"], r["Amount"], r["Date"]) for r in recs] == [("Café Noël", 26000.5, dt.date(2021, 3, 1))]
+    assert spend.with_file_attributes(lines).select("unit").distinct().collect()[0]["unit"] == "u9"
