@@ -37,16 +37,18 @@ def text_values(batch: pa.RecordBatch, column: str) -> list[str]:
     return [value or "" for value in batch.column(column).to_pylist()]
 
 
-def worker_cache(name: str, build: Callable[[], Any]) -> Any:
+def worker_cache(name: str, build: Callable[[], Any], version: str = "") -> Any:
     """A value built once per Python worker process and kept for its later tasks.
 
+    A new version takes the place of the last one.
+
     Functions reach the workers by value, so their module globals are new in
     every task; what is costly to build is kept on the interpreter instead.
     """
     store = sys.__dict__.setdefault("_lakeshore_worker_values", {})
-    if name not in store:
-        store[name] = build()
-    return store[name]
+    if name not in store or store[name][0] != version:
+        store[name] = version, build()
+    return store[name][1]
 
 
 class WordNumbers(dict):
