@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from itertools import chain
 from typing import Any
 
@@ -73,6 +74,26 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, chain.from_iterable(lists)), np.int64, int(sizes.sum())), sizes
 
 
+class WordHashes:
+    """Numbers of words with a 64-bit hash of each."""
+
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.hashes = WordNumbers(), np.zeros(0, dtype=np.uint64)
+
+    def of(self, words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words in a row (their places in ``hashes``), and the length of each list."""
+        if len(self.numbers) > CACHED_WORDS:
+            self.forget()
+        found, sizes = self.numbers.of(words)
+        if new := self.numbers.take_new():
+            digests = b"".join(blake2b(word, digest_size=8).digest() for word in new)
+            self.hashes = np.append(self.hashes, np.frombuffer(digests, np.uint64))
+        return found, sizes
+
+
 def sums_by_row(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The sum of each run of ``sizes[i]`` values; an empty run gives 0."""
     total = np.concatenate((np.zeros(1, values.dtype), np.cumsum(values)))

@@ -13,7 +13,6 @@ compared again, so groups of copies cost little.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from lakeshore.llm.batches import CACHED_WORDS, WordNumbers, text_slices, utf8_values, worker_cache
+from lakeshore.llm.batches import WordHashes, text_slices, utf8_values, worker_cache
 from lakeshore.llm.components import connected_components
 from lakeshore.session import cut_lineage, read_table
 
@@ -36,22 +35,6 @@ BUCKET_BITS, FREQUENT_COUNT, FREQUENT_TIMES = 20, 16, 8
 FANOUT = 16
 
 
-class WordHashes:
-    """64-bit hashes of words, each computed once."""
-
-    def __init__(self) -> None:
-        self.numbers, self.hashes = WordNumbers(), np.zeros(0, dtype=np.uint64)
-
-    def of(self, words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.numbers) > CACHED_WORDS:
-            self.__init__()
-        found, sizes = self.numbers.of(words)
-        if new := self.numbers.take_new():
-            digests = b"".join(blake2b(word, digest_size=8).digest() for word in new)
-            self.hashes = np.append(self.hashes, np.frombuffer(digests, np.uint64))
-        return self.hashes[found], sizes
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
@@ -64,7 +47,8 @@ def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words than a shingle has one shingle of all of them.
     """
     words = worker_cache("word hashes", WordHashes)
-    hashes, sizes = words.of([text.lower().split() for text in texts])
+    found, sizes = words.of([text.lower().split() for text in texts])
+    hashes = words.hashes[found]
     padded = np.append(hashes, np.zeros(SHINGLE, np.uint64))
     ends = np.cumsum(sizes)
     left = np.repeat(ends, sizes) - np.arange(len(hashes))  # words from here to the text's end
