@@ -5,14 +5,15 @@ A document is its set of five-word shingles.  Two sets of which one is at least
 order with frequent shingles last; documents that share one meet in a block.
 Within a block every set is a point: its shingles hashed into groups and
 counted.  An R-tree over the points bounds the overlap of a set with a whole
-node by the sum of the smaller coordinates; the pairs that are left are compared
-exactly.  Equal sets are one point, and documents already connected are not
+node by the sum of the smaller coordinates; the sets of the pairs that are left
+are compared exactly.  Equal sets are one point, and documents already connected are not
 compared again, so groups of copies cost little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -92,18 +93,20 @@ def _describe(frequent: bytes):
         part, whole = LEAST_SHARE
         seen: set[int] = set()
         for batch in text_slices(batches, "text"):
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, points = [], [], [], []
             for found in shingle_sets(utf8_values(batch, "text")):
                 digest = int(_mixed(_mixed(found).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
                 sizes.append(len(found))
                 digests.append(digest)
+                point = group_counts(found)
+                points.append(bytes([point.itemsize]) + point.tobytes())
                 if digest in seen or not len(found):
                     keys.append([])
                     continue
                 seen.add(digest)
                 order = np.argsort(last[(found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)], kind="stable")
                 keys.append(found[order[: len(found) - -(-part * len(found) // whole) + 1]].view(np.int64))
-            columns = {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64()))}
+            columns = {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64())), "point": pa.array(points, pa.binary())}
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | columns)
 
     return run
@@ -116,14 +119,32 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return whole * common >= part * (len(one) + len(other) - common)
 
 
+def group_counts(found: np.ndarray) -> np.ndarray:
+    """A set as a point: how many of its shingles each group has.  Larger sets have more groups, in powers of two."""
+    width = 1 << int(np.clip(len(found) // 4, 32, 4096)).bit_length()
+    counts = np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def folded(point: np.ndarray, width: int) -> np.ndarray:
+    """The same point with fewer groups."""
+    return point.reshape(-1, width).sum(axis=0, dtype=np.int32)
+
+
+def may_be_similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether the overlap that two points allow is enough, with the most groups that both have."""
+    part, whole = LEAST_SHARE
+    one, other = (folded(p, min(len(one), len(other))) for p in (one, other))
+    return (whole + part) * np.minimum(one, other).sum() >= part * (one.sum() + other.sum())
+
+
 class CountTree:
-    """R-tree over the group counts of sets, in order of size; a node keeps the largest count of each group."""
+    """R-tree over points in order of their sets' sizes; a node keeps the largest count of each group."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array([len(s) for s in sets])
-        width = 1 << int(np.clip(np.median(self.sizes) / 4, 32, 1024)).bit_length()
-        points = np.stack([np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) for s in sets])
-        self.levels = [points.astype(np.int32)]
+    def __init__(self, points: list[np.ndarray]) -> None:
+        width = min(map(len, points))
+        self.levels = [np.stack([folded(p, width) for p in points])]
+        self.sizes = self.levels[0].sum(axis=1)
         while len(self.levels[-1]) > FANOUT:
             below = self.levels[-1]
             self.levels.append(np.maximum.reduceat(below, np.arange(0, len(below), FANOUT)))
@@ -153,7 +174,7 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     label = np.arange(len(sets))
     if len(sets) < 2:
         return label
-    tree = CountTree(sets)
+    tree = CountTree([group_counts(s) for s in sets])
     for at in range(1, len(sets)):
         near = tree.smaller_neighbours(at)
         near = near[label[near] != label[at]]
@@ -165,18 +186,53 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     return label
 
 
-def _link_block(table: pa.Table) -> pa.Table:
+def _near_points(block: pa.Table) -> dict[str, np.ndarray]:
+    """The documents of a block that have a neighbour by their group counts."""
+    order = np.argsort(block.column("n_shingles").to_numpy(), kind="stable")
+    stored = block.column("point").to_pylist()
+    points = [np.frombuffer(stored[i][1:], f"u{stored[i][0]}") for i in order]
+    near = np.zeros(len(points), dtype=bool)
+    tree = CountTree(points) if len(points) > 1 else None
+    for at in range(1, len(points)):
+        for other in tree.smaller_neighbours(at).tolist():
+            if not (near[at] and near[other]) and may_be_similar(points[at], points[other]):
+                near[at] = near[other] = True
+    return {name: block.column(name).to_numpy()[order[near]] for name in ("hub", "part", "is_hub", "doc_id")}
+
+
+def _link_block(block: pa.Table) -> dict[str, np.ndarray]:
     """Ties every document of a block to the smallest id it is connected with; ``settled`` if that holds for the block's hub."""
-    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
     order = np.argsort([len(s) for s in sets], kind="stable")
     label = np.empty(len(sets), dtype=np.int64)
     label[order] = link_sets([sets[i] for i in order])
-    ids = table.column("doc_id").to_numpy()
+    ids = block.column("doc_id").to_numpy()
     roots = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(roots, label, ids)
-    is_hub = table.column("is_hub").to_numpy()
-    settled = np.isin(label, label[is_hub])
-    return pa.table({"hub": table.column("hub"), "a": ids, "b": roots[label], "settled": settled})
+    settled = np.isin(label, label[block.column("is_hub").to_numpy()])
+    return {"hub": block.column("hub").to_numpy(), "a": ids, "b": roots[label], "settled": settled}
+
+
+def _each_block(rows: DataFrame, function: Callable[[pa.Table], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Calls a function with the rows of each block part; many small ones share a batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            tables = [t for t in (rest, batch and pa.Table.from_batches([batch])) if t is not None]
+            if not tables:
+                return
+            table = pa.concat_tables(tables)
+            hub, part = table.column("hub").to_numpy(), table.column("part").to_numpy()
+            starts = [0, *(np.flatnonzero((hub[1:] != hub[:-1]) | (part[1:] != part[:-1])) + 1).tolist()]
+            if batch is None:
+                starts.append(len(table))
+            found = [function(table.slice(start, stop - start)) for start, stop in zip(starts, starts[1:])]
+            rest = table.slice(starts[-1]) if batch is not None else None
+            if found:
+                yield pa.RecordBatch.from_pydict({name: np.concatenate([f[name] for f in found]) for name in found[0]})
+
+    return rows.repartition("hub", "part").sortWithinPartitions("hub", "part").mapInArrow(run, schema)
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,14 +249,19 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pydict(fields | {"doc_id": batch.column("doc_id").take(rows), "shingles": sets.take(rows)})
 
 
-def _link_places(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Compares the documents of each block part; ``places`` has ``doc_id, hub, part, is_hub``."""
-    placed = cut_lineage(places.groupBy("doc_id").agg(F.collect_set(F.struct("hub", "part", "is_hub")).alias("places")))
+def _link_places(docs: DataFrame, described: DataFrame, places: DataFrame) -> DataFrame:
+    """Compares the documents of each block part; ``places`` has ``doc_id, hub, part, is_hub``.
+
+    The points are compared first, so shingles are sent only for documents with a near point.
+    """
+    points = places.join(described.select("doc_id", "n_shingles", "point"), "doc_id")
+    near = _each_block(points, _near_points, "hub long, part long, is_hub boolean, doc_id long")
+    placed = cut_lineage(near.groupBy("doc_id").agg(F.collect_set(F.struct("hub", "part", "is_hub")).alias("places")))
     placed = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
     rows = docs.select("doc_id", "text").join(placed, "doc_id").mapInArrow(
         _with_shingles, "hub long, part long, is_hub boolean, doc_id long, shingles binary"
     )
-    return cut_lineage(rows.groupBy("hub", "part").applyInArrow(_link_block, "hub long, a long, b long, settled boolean"))
+    return cut_lineage(_each_block(rows, _link_block, "hub long, a long, b long, settled boolean"))
 
 
 def _similar_sets(docs: DataFrame, described: DataFrame, classes: DataFrame) -> DataFrame:
@@ -216,19 +277,20 @@ def _similar_sets(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     members = members.join(parts, "hub").withColumn("own", own_part)
     every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     places = members.withColumn("part", F.explode(F.when(F.col("is_hub"), every).otherwise(F.array("own"))))
-    links = _link_places(docs, places.select("doc_id", "hub", "part", "is_hub"))
+    links = _link_places(docs, described, places.select("doc_id", "hub", "part", "is_hub"))
     large = members.where("parts > 1")
     if large.isEmpty():
         return links.select("a", "b")
     # What is not connected with the hub still has to meet all other parts.
-    strays = links.where("not settled").select("hub", F.col("a").alias("doc_id")).distinct().join(large, ["hub", "doc_id"])
+    settled = links.where("settled").select("hub", F.col("a").alias("doc_id"))
+    strays = large.join(settled, ["hub", "doc_id"], "left_anti")
     groups = strays.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("groups"))
     meeting = strays.join(groups, "hub").withColumn("group", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("groups")))
     meeting = meeting.select("doc_id", "hub", F.explode(every).alias("own"), "group", "parts")
     others = large.join(groups, "hub").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
     both = meeting.unionByName(others.select("doc_id", "hub", "own", "group", "parts"))
     places = both.select("doc_id", "hub", (F.col("group") * F.col("parts") + F.col("own")).alias("part"), F.lit(False).alias("is_hub"))
-    return links.select("a", "b").unionByName(_link_places(docs, places.distinct()).select("a", "b"))
+    return links.select("a", "b").unionByName(_link_places(docs, described, places.distinct()).select("a", "b"))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -242,7 +304,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent = frequent_buckets(docs)
-    described = cut_lineage(docs.mapInArrow(_describe(frequent), "doc_id long, n_shingles long, digest long, keys array<long>"))
+    described = cut_lineage(docs.mapInArrow(_describe(frequent), "doc_id long, n_shingles long, digest long, keys array<long>, point binary"))
     classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
     roots = connected_components(_similar_sets(docs, described, classes))
     classes = classes.select("digest", "first_id").join(roots, F.col("first_id") == F.col("node"), "left")
