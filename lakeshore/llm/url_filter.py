@@ -85,8 +85,10 @@ def train_ratios(decided: DataFrame) -> DataFrame:
     level = counts.where(single).select(
         "sequence", "yes", "no", smooth(F.col("yes"), F.col("all_yes"), even).alias("p_yes"), smooth(F.col("no"), F.col("all_no"), even).alias("p_no")
     )
-    levels = [level]
+    levels = []
     for size in range(2, LONGEST + 1):
+        level = cut_lineage(level)  # read twice by the next level
+        levels.append(level)
         context = level.select(F.col("sequence").alias("context"), F.col("yes").alias("context_yes"), F.col("no").alias("context_no"))
         shorter = level.select(F.col("sequence").alias("shorter"), F.col("p_yes").alias("shorter_yes"), F.col("p_no").alias("shorter_no"))
         level = (
@@ -100,8 +102,8 @@ def train_ratios(decided: DataFrame) -> DataFrame:
                 smooth(F.col("no"), F.col("context_no"), F.col("shorter_no")).alias("p_no"),
             )
         )
-        levels.append(level)
-    return reduce(DataFrame.unionByName, levels).select("sequence", F.log(F.col("p_yes") / F.col("p_no")).alias("ratio"))
+    ratios = reduce(DataFrame.unionByName, [*levels, level]).select("sequence", F.log(F.col("p_yes") / F.col("p_no")).alias("ratio"))
+    return cut_lineage(ratios)
 
 
 def mean_ratio(urls: DataFrame, ratios: DataFrame) -> DataFrame:
