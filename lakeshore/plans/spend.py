@@ -210,17 +210,20 @@ def with_file_attributes(df: DataFrame) -> DataFrame:
     return df.withColumns(file_attributes("file_name"))
 
 
-def latest_issue_records(records: DataFrame) -> DataFrame:
-    """Records of the latest issue of every (unit, month) file; older issues dropped."""
-    files = with_file_attributes(records.select("file_name").distinct())
+def latest_issue_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Records of the latest issue of every (unit, month) file; older issues dropped.
+
+    ``files`` names all files, so an issue without records still replaces the one before.
+    """
+    files = with_file_attributes(files.select("file_name").distinct())
     latest = files.groupBy("unit", "file_year", "file_month").agg(F.max("issue").alias("issue"))
     chosen = files.join(latest, ["unit", "file_year", "file_month", "issue"]).select("file_name")
     return records.join(chosen, "file_name")
 
 
-def supplier_monthly_totals_of(records: DataFrame) -> DataFrame:
+def supplier_monthly_totals_of(records: DataFrame, files: DataFrame) -> DataFrame:
     """Total amount and record count per supplier and month."""
-    return latest_issue_records(records).groupBy("Supplier", F.col("Date").alias("month")).agg(
+    return latest_issue_records(records, files).groupBy("Supplier", F.col("Date").alias("month")).agg(
         F.sum(F.col("Amount").cast("double")).alias("total"),
         F.count(F.lit(1)).alias("records"),
     )
@@ -228,12 +231,13 @@ def supplier_monthly_totals_of(records: DataFrame) -> DataFrame:
 
 def supplier_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each supplier received each month, latest issue of every file."""
-    return supplier_monthly_totals_of(spend_records(_lines(spark, tables_dir)))
+    lines = _lines(spark, tables_dir)
+    return supplier_monthly_totals_of(spend_records(lines), lines)
 
 
-def supplier_spend_top_of(records: DataFrame, k: int = 50) -> DataFrame:
+def supplier_spend_top_of(records: DataFrame, files: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` suppliers with the largest totals; ties by supplier text."""
-    per_supplier = latest_issue_records(records).groupBy("Supplier").agg(
+    per_supplier = latest_issue_records(records, files).groupBy("Supplier").agg(
         F.coalesce(F.sum(F.col("Amount").cast("double")), F.lit(0.0)).alias("total"),
         F.count_distinct("file_name").alias("files"),
     )
@@ -244,7 +248,8 @@ def supplier_spend_top_of(records: DataFrame, k: int = 50) -> DataFrame:
 
 def supplier_spend_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 suppliers that received the most money across all units."""
-    return supplier_spend_top_of(spend_records(_lines(spark, tables_dir)))
+    lines = _lines(spark, tables_dir)
+    return supplier_spend_top_of(spend_records(lines), lines)
 
 
 def hash_keys(records: DataFrame) -> DataFrame:

@@ -69,10 +69,9 @@ def parsed_struct(line: Column, width: int) -> Column:
 
 
 def fields_of(parsed: Column, width: int) -> Column:
-    """Array of a parsed struct's fields, with empty or blank fields as null."""
-    return F.array(
-        *[F.when(F.trim(parsed[f"_c{i}"]) != F.lit(""), parsed[f"_c{i}"]) for i in range(width)]
-    )
+    """Array of a parsed struct's fields without surrounding white space; empty fields are null."""
+    trimmed = [F.btrim(parsed[f"_c{i}"], F.lit(" \t\r\n")) for i in range(width)]
+    return F.array(*[F.when(field != F.lit(""), field) for field in trimmed])
 
 
 def file_attributes(file_name: Column | str = "file_name") -> dict[str, Column]:
@@ -110,8 +109,11 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_width(lines: DataFrame) -> int:
-    """The most CSV fields on any record line (one aggregate brought to the driver)."""
-    row = record_lines(lines).agg(F.max(field_count(F.col("line"))).alias("w")).first()
+    """The most CSV fields in any file's header (one aggregate brought to the driver).
+
+    Fields beyond a header have no name, so a junk line of many commas does not widen the parse.
+    """
+    row = header_lines(lines).agg(F.max("header_fields").alias("w")).first()
     return max(int(row["w"] or 1), 1)
 
 

@@ -225,11 +225,16 @@ def start_sales_monitor(
 
 
 def run_sales_monitor(messages: DataFrame, paths: MonitorPaths, timeout_seconds: float | None = None) -> None:
-    """Start both queries, wait for them to finish (or time out), and re-raise failures."""
+    """Start both queries, wait for them to finish and re-raise failures.
+
+    Raises ``TimeoutError`` if a query is still running after ``timeout_seconds``,
+    because its output would be incomplete; the next run continues from the checkpoints.
+    """
     queries = start_sales_monitor(messages, paths, available_now=True)
     try:
         for query in queries:
-            query.awaitTermination(timeout_seconds)
+            if query.awaitTermination(timeout_seconds) is False:
+                raise TimeoutError(f"the monitor did not finish within {timeout_seconds} seconds")
     finally:
         for query in queries:
             if query.isActive:

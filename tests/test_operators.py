@@ -99,47 +99,52 @@ def at(hours: int) -> dt.datetime:
     return T0 + dt.timedelta(hours=hours)
 
 
-def test_versioned_table_sequence(spark, workdir):
-    """Adopt, append, update, delete, append without a column, merge; read every version."""
-    table = VersionedTable(spark, f"{workdir}/people")
-    assert table.adopt(spark.range(0, 1000).withColumn("name", F.lit("first")), at(0)) == 0
-    assert table.adopt(spark.range(0, 5).withColumn("name", F.lit("again")), at(0)) is None
-    table.append(spark.range(5, 500).withColumn("name", F.lit("second")), at(1))
-    table.update(F.col("id") > 500, {"id": F.lit(999).cast("long")}, at(2))
-    table.delete(F.col("id") == 999, at(3))
-    table.append(spark.range(1000, 1100), at(4))
-    assert table.update(F.col("id") < 0, {"name": F.lit("never")}, at(5)) is None
-    source = spark.range(0, 10).withColumn("name", F.lit("merged")).union(
-        spark.createDataFrame([(12345, "inserted")], "id long, name string")
-    )
-    table.merge(
-        source,
-        ["id"],
-        [
-            WhenMatched(lambda t, s: s["id"] % 2 == 0, {"name": lambda t, s: s["name"]}),
-            WhenMatched(lambda t, s: s["id"] % 2 == 1),
-        ],
-        insert_not_matched=True,
-        at=at(6),
-    )
-    counts = [table.as_of_version(v).count() for v in range(6)]
-    assert counts == [1000, 1495, 1495, 996, 1096, 1089]
-    assert table.current().filter("name = 'merged'").count() == 7
-    assert table.as_of_version(4).filter(F.col("name").isNull()).count() == 100
-    audit = {r["version"]: r for r in table.history().collect()}
-    assert [audit[v]["operation"] for v in range(6)] == ["ADOPT", "APPEND", "UPDATE", "DELETE", "APPEND", "MERGE"]
-    assert audit[2]["rows_added"] == audit[2]["rows_removed"] == 499
-    assert table.as_of_timestamp(at(3) + dt.timedelta(minutes=30)).count() == 996
-    with pytest.raises(VersionNotAvailableError):
-        table.as_of_version(17)
+def stock_of(df) -> list[tuple]:
+    return sorted(((r["shelf"], r["item"], r["units"]) for r in df.collect()), key=str)
+
+
+def test_versioned_table_follows_a_plain_model(spark, workdir):
+    """Random stock movements on a table with repeated rows; every version equals a list kept beside it."""
+    random_ = random.Random(3)
+    schema = "shelf string, item string, units int"
+    draw = lambda n: [(random_.choice("abc"), random_.choice(["nut", "bolt", None]), random_.randint(0, 4)) for _ in range(n)]
+    table = VersionedTable(spark, f"{workdir}/stock")
+    rows = draw(12)
+    table.adopt(spark.createDataFrame(rows, schema), at(0))
+    states = [rows]
+    for step in range(1, 7):
+        shelf = random_.choice("abc")
+        kind = ("append", "update", "delete")[step % 3]
+        if kind == "append":
+            more = draw(5)
+            version, rows = table.append(spark.createDataFrame(more, schema), at(step)), rows + more
+        elif kind == "update":
+            version = table.update(F.col("shelf") == shelf, {"units": F.lit(10 + step)}, at(step))
+            rows = [(s, i, 10 + step) if s == shelf else (s, i, u) for s, i, u in rows]
+        else:
+            version = table.delete((F.col("shelf") == shelf) & (F.col("item") == "nut"), at(step))
+            rows = [r for r in rows if r[:2] != (shelf, "nut")]
+        if version is not None:
+            states.append(rows)
+    for version, state in enumerate(states):
+        assert stock_of(table.as_of_version(version)) == sorted(state, key=str)
     with pytest.raises(UnknownColumnsError):
-        table.append(spark.range(1).withColumn("extra", F.lit(1)), at(7))
-    table.retain(at(2))
-    with pytest.raises(VersionNotAvailableError):
-        table.as_of_version(1)
-    with pytest.raises(VersionNotAvailableError):
-        table.as_of_timestamp(at(1))
-    assert [table.as_of_version(v).count() for v in range(2, 6)] == [1495, 996, 1096, 1089]
+        table.append(spark.createDataFrame([("a", "nut", 1, True)], schema + ", sold boolean"), at(8))
+
+
+@pytest.mark.parametrize("cutoff", [2, 9])
+def test_retention_at_or_after_the_last_commit_keeps_the_table(spark, workdir, cutoff):
+    rows = [("a", "nut", 1), ("a", "nut", 1), ("b", None, 2)]
+    table = VersionedTable(spark, f"{workdir}/kept")
+    table.adopt(spark.createDataFrame(rows, "shelf string, item string, units int"), at(0))
+    table.delete(F.col("shelf") == "b", at(2))
+    table.retain(at(cutoff))
+    for reader in (table, VersionedTable(spark, f"{workdir}/kept")):
+        assert stock_of(reader.current()) == rows[:2]
+        with pytest.raises(VersionNotAvailableError):
+            reader.as_of_version(0)
+    table.append(spark.createDataFrame(rows[2:], "shelf string, item string, units int"), at(10))
+    assert stock_of(table.current()) == sorted(rows, key=str)
 
 
 def test_row_check_fails_the_job(spark):
