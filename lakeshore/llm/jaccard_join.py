@@ -264,6 +264,18 @@ def _link_places(docs: DataFrame, described: DataFrame, places: DataFrame) -> Da
     return cut_lineage(_each_block(rows, _link_block, "hub long, a long, b long, settled boolean"))
 
 
+def _of_like_size(members: DataFrame) -> DataFrame:
+    """The members whose block has another set of similar size; others cannot be similar to any.
+
+    Sizes fall into steps of the largest allowed ratio, so partners are at most one step apart.
+    """
+    part, whole = LEAST_SHARE
+    members = members.withColumn("step", F.floor(F.log("n_shingles") / float(np.log(whole / part)) + 1e-9))
+    reach = F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step")
+    met = members.groupBy("hub", "step").count().select("hub", reach, "count").groupBy("hub", "step").agg(F.sum("count").alias("met"))
+    return members.join(met.where("met > 1").select("hub", "step"), ["hub", "step"], "left_semi").drop("step")
+
+
 def _similar_sets(docs: DataFrame, described: DataFrame, classes: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar documents; of equal sets only the first document takes part."""
     keys = described.select(F.explode("keys").alias("key"), "digest")
@@ -271,6 +283,7 @@ def _similar_sets(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     hubs = keys.select("digest", F.min("digest").over(same_key).alias("hub"), F.max("digest").over(same_key).alias("top"))
     members = hubs.where("hub < top").select("hub", "digest").distinct().join(classes, "digest")
     members = cut_lineage(members.select("hub", F.col("first_id").alias("doc_id"), "n_shingles", (F.col("hub") == F.col("digest")).alias("is_hub")))
+    members = _of_like_size(members)
     parts = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
     own_part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     # A block's hub goes to all of its parts: what is connected with it is connected across parts.
