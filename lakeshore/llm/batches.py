@@ -41,15 +41,17 @@ def text_values(batch: pa.RecordBatch, column: str) -> list[str]:
 def worker_cache(name: str, build: Callable[[], Any], version: str = "") -> Any:
     """A value built once per Python worker process and kept for its later tasks.
 
-    A new version takes the place of the last one.
+    A worker keeps one value only: another name or version takes its place, so
+    the operators of a long pipeline do not add up in memory.
 
     Functions reach the workers by value, so their module globals are new in
     every task; what is costly to build is kept on the interpreter instead.
     """
     store = sys.__dict__.setdefault("_lakeshore_worker_values", {})
-    if name not in store or store[name][0] != version:
-        store[name] = version, build()
-    return store[name][1]
+    if (name, version) not in store:
+        store.clear()
+        store[name, version] = build()
+    return store[name, version]
 
 
 class WordNumbers(dict):
