@@ -27,6 +27,8 @@ from lakeshore.session import read_table
 
 WINDOW = 2048
 END_ID = 1
+#: Texts packed together; a sequence does not reach beyond them.
+PACKED_BYTES = 8 << 20
 #: In tokens of padding: what a window costs by itself, and a cut after or inside a sentence.
 WINDOW_PENALTY, SENTENCE_PENALTY, INSIDE_PENALTY = 8, 1, 4
 #: Sentences longer than this many tokens may be cut inside, at its multiples.
@@ -96,6 +98,18 @@ class WordIds:
         return ids, np.diff(after[np.cumsum(counts) - 1], prepend=0), after[self.ends_sentence[found]]
 
 
+def encode_batch(words: WordIds, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``WordIds.encode`` of a batch's texts, a slice at a time so that few words are held at once."""
+    ids, sizes, sentence_ends, before = [], [], [], 0
+    for part in text_slices([batch], "text"):
+        found = words.encode(text_values(part, "text"))
+        ids.append(found[0])
+        sizes.append(found[1])
+        sentence_ends.append(found[2] + before)
+        before += len(found[0])
+    return np.concatenate(ids), np.concatenate(sizes), np.concatenate(sentence_ends)
+
+
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
     """Window ends among ``places`` (ascending, the last one included) at the lowest total cost.
 
@@ -162,8 +176,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         words = worker_cache(f"word ids {vocabulary}", lambda: WordIds(vocabulary))
         sequence = TaskContext.get().partitionId() << 36
-        for batch in text_slices(batches, "text"):
-            ids, sizes, sentence_ends = words.encode(text_values(batch, "text"))
+        for batch in text_slices(batches, "text", PACKED_BYTES):
+            ids, sizes, sentence_ends = encode_batch(words, batch)
             doc_ends = np.cumsum(sizes)
             cuts = np.array(choose_cuts(*cut_places(doc_ends, sentence_ends, window), window))
             stops = np.union1d(doc_ends, cuts)
