@@ -67,9 +67,14 @@ def _finite(c: Column) -> Column:
 
 
 def envelope(value: Column | str = "value") -> Column:
-    """The parsed envelope struct; null when the value is null or not JSON."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), ENVELOPE_TYPE)
+    """The parsed envelope struct; null when the value is null or not one JSON value.
+
+    ``from_json`` ignores what follows the first value, so the text also has to
+    parse as the only element of an array.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>")
+    return F.when(F.size(elements) == 1, F.from_json(v, ENVELOPE_TYPE))
 
 
 def message_key(key: Column | str = "msg_key") -> Column:

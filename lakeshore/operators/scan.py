@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,17 +64,17 @@ def exclusive_running_max(
     schema = T.StructType(ranged.schema.fields + [T.StructField(out_col, T.LongType())])
     none = np.iinfo(np.int64).min
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_part = None
         prev = none
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            parts = pdf[_PART].to_numpy()
-            values = pdf[value_col].to_numpy(dtype="int64")
-            out = np.empty(len(pdf), dtype="int64")
+            parts = batch.column(_PART).to_numpy()
+            values = batch.column(value_col).to_numpy()
+            out = np.empty(batch.num_rows, dtype="int64")
             # Runs of one range partition; each run continues that partition's scan.
-            for run in np.split(np.arange(len(pdf)), np.flatnonzero(np.diff(parts)) + 1):
+            for run in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(parts)) + 1):
                 part = int(parts[run[0]])
                 if part != current_part:
                     current_part = part
@@ -84,8 +84,7 @@ def exclusive_running_max(
                 out[run[0]] = prev
                 out[run[1:]] = np.maximum(prev, inclusive[:-1])
                 prev = max(prev, int(inclusive[-1]))
-            column = pd.array(out, dtype="Int64")
-            column[out == none] = pd.NA
-            yield pdf.assign(**{out_col: column})
+            column = pa.array(out, mask=out == none)
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, out_col])
 
-    return ranged.mapInPandas(scan, schema).drop(_PART)
+    return ranged.mapInArrow(scan, schema).drop(_PART)

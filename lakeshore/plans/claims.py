@@ -35,21 +35,21 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims written as '|'-separated CSV with a header, read back as text columns."""
     path = scratch_dir(spark, "claims-psv")
     write_csv(claims(spark, tables_dir), path, header=True, sep="|", null_value=NULL_MARKER)
-    return read_csv_text(spark, path, header=True, sep="|", null_value=NULL_MARKER)
+    return read_csv_text(spark, path, header=True, sep="|", null_value=NULL_MARKER, line_sep="\n")
 
 
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headerless CSV read back with a declared schema, fields bound by position."""
     path = scratch_dir(spark, "claims-csv")
-    write_csv(claims(spark, tables_dir), path, header=False)
-    return read_csv_typed(spark, path, CLAIM_SCHEMA, header=False)
+    write_csv(claims(spark, tables_dir), path, header=False, null_value=NULL_MARKER)
+    return read_csv_typed(spark, path, CLAIM_SCHEMA, header=False, null_value=NULL_MARKER, line_sep="\n")
 
 
 def csv_inferred_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headered CSV read back with types inferred from the data."""
     path = scratch_dir(spark, "claims-csv")
-    write_csv(claims(spark, tables_dir), path, header=True)
-    return read_csv_inferred(spark, path, header=True)
+    write_csv(claims(spark, tables_dir), path, header=True, null_value=NULL_MARKER)
+    return read_csv_inferred(spark, path, header=True, null_value=NULL_MARKER, line_sep="\n")
 
 
 def json_lines_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -246,3 +246,20 @@ def test_spend_files_read_from_a_folder_in_latin_1(spark, workdir):
     recs = spend.spend_records(lines).collect()
     assert [(r["Supplier"], r["Amount"], r["Date"]) for r in recs] == [("Café Noël", 26000.5, dt.date(2021, 3, 1))]
     assert spend.with_file_attributes(lines).select("unit").distinct().collect()[0]["unit"] == "u9"
+
+
+def test_files_published_one_at_a_time(spark, workdir):
+    name = path("007", 2021, 1)
+    filled = ["t", HEADER, row("January 2021", "IT", "Ops", "Acme", "R1", "30000")]
+    lake = SpendLake(workdir)
+
+    def load(lines):
+        fact = publishing.process_spend_file(spark, lines_frame(spark, {name: lines}), workdir, lake.system, lake.entity, 2021, 1)
+        return [(r["unit"], r["Reference"], r["Amount"]) for r in fact.collect()]
+
+    assert load(["t", HEADER]) == []  # the first file of a lake may have no records
+    assert load(filled) == [("007", "R1", 30000.0)]
+    assert [r["unit"] for r in publishing.read_curated(spark, lake).collect()] == ["007"]
+    # The file comes again without records: it fails, although its earlier records are still in the lake.
+    emptied = publishing.curate(lines_frame(spark, {name: ["t", HEADER]}), lake)
+    assert emptied.count() == 0

@@ -11,6 +11,7 @@ import json
 
 from lakeshore.plans.changes import low_margin_rows
 from lakeshore.functions.cdc import decode_messages
+from lakeshore.plans.watermark import judge_lateness
 from lakeshore.streaming.monitor import (
     MonitorPaths,
     read_alerts,
@@ -71,3 +72,19 @@ def test_late_messages_across_restarts(spark, workdir):
 
     batch = spark.createDataFrame([m for d in drops for m in d], SCHEMA)
     assert sorted(r["msg_offset"] for r in low_margin_rows(decode_messages(batch)).collect()) == alerts
+
+
+def test_text_after_the_envelope_makes_it_unparseable(spark):
+    good = message(1, 10, 5.0, 0.2, 1)
+    values = [good[4], good[4] + b" junk", good[4] + b", " + good[4], bytearray(b"{"), None]  # damaged on purpose
+    rows = [(*good[:2], offset, good[3], value, good[5]) for offset, value in enumerate(values)]
+    decoded = decode_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("msg_offset").collect()
+    assert [r["Order_ID"] for r in decoded] == [1, None, None, None, None]
+
+
+def test_event_time_far_in_the_future_is_judged(spark):
+    far = 1000 * 365 * 86400
+    rows = [message(1, 10, 5.0, 0.2, 1), message(2, far, 5.0, 0.2, 2), message(3, 20, 5.0, 0.2, 3)]
+    decoded = decode_messages(spark.createDataFrame(rows, SCHEMA), keep=["topic", "kafka_partition", "msg_offset", "broker_ts"])
+    judged = judge_lateness(decoded).select("msg_offset", "late").collect()
+    assert sorted(map(tuple, judged)) == [(1, False), (2, False), (3, True)]

@@ -109,3 +109,16 @@ def test_random_column_is_uniform_and_repeatable(spark):
     assert stats[2] >= 0 and stats[3] < 1
     again = df.withColumn("r", F.rand(11))
     assert first.exceptAll(again).count() == 0
+
+
+def test_csv_keeps_empty_texts_nulls_and_line_breaks(spark, workdir):
+    from lakeshore.sources.files import NULL_MARKER, read_csv_inferred, read_csv_typed, write_csv
+
+    rows = [("", 1.5), (None, None), ("two\nlines", 2.5), ("a\r\nb, c", 0.5)]
+    df = spark.createDataFrame(rows, "name string, cost double")
+    write_csv(df, f"{workdir}/plain", header=False, null_value=NULL_MARKER)
+    write_csv(df, f"{workdir}/headed", header=True, null_value=NULL_MARKER)
+    typed = read_csv_typed(spark, f"{workdir}/plain", "name string, cost double", null_value=NULL_MARKER, line_sep="\n")
+    inferred = read_csv_inferred(spark, f"{workdir}/headed", null_value=NULL_MARKER, line_sep="\n")
+    for back in (typed, inferred):
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
