@@ -25,8 +25,6 @@ RULES = (
 )
 #: Longest character sequence whose counts are kept, and the weight of the shorter context in each probability.
 LONGEST, BACKOFF_WEIGHT = 5, 5.0
-#: A sequence is kept if it makes this share of all positions at least, so the model has at most LONGEST / share rows.
-LEAST_SHARE = 2e-5
 #: The share of accepted URLs that the models may reject.
 MOST_LOST = 0.02
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,34 +50,33 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return F.coalesce(*fits)
 
 
-def _ending_at(text: str, at: str, size: int) -> Column:
-    """The ``size`` characters that end at a position; null where the text begins later."""
-    start = F.col(at) - (size - 1)
-    return F.when(start >= 1, F.substring(F.col(text), start, F.lit(size)))
+def _ending_at(letters: str) -> Column:
+    """The ``LONGEST`` characters that end at each position of a text; fewer where the text begins later."""
+    size = lambda at: F.least(at, F.lit(LONGEST))
+    return F.transform(F.sequence(F.lit(1), F.char_length(letters)), lambda at: F.substring(F.col(letters), at - size(at) + 1, size(at)))
 
 
-def _positions(urls: DataFrame) -> DataFrame:
-    return urls.withColumn("at", F.explode(F.sequence(F.lit(1), F.char_length("letters"))))
+def _endings(sequence: str) -> Column:
+    """A sequence and all shorter ones that end with it."""
+    return F.transform(F.sequence(F.lit(1), F.char_length(sequence)), lambda start: F.substring(F.col(sequence), start, F.lit(LONGEST)))
 
 
 def train_ratios(decided: DataFrame) -> DataFrame:
     """Log ratio of the smoothed probabilities of each sequence's last character after the others.
 
-    Takes ``letters, accepted boolean``; returns ``sequence, ratio``, of bounded size.
+    Takes ``letters, accepted boolean``; returns ``sequence, ratio`` of every sequence, however rare.
     """
-    sequences = F.explode(F.array(*(_ending_at("letters", "at", n) for n in range(1, LONGEST + 1))))
     each = lambda yes: F.count_if(F.col("accepted") == yes)
-    counts = (
-        _positions(decided)
-        .select("accepted", sequences.alias("sequence"))
-        .where("sequence is not null")
+    longest = (
+        decided.select("accepted", F.explode(_ending_at("letters")).alias("sequence"))
         .groupBy("sequence")
         .agg(each(True).alias("yes"), each(False).alias("no"))
     )
+    counts = longest.select("yes", "no", F.explode(_endings("sequence")).alias("sequence")).groupBy("sequence").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     counts = cut_lineage(counts)
     single = F.char_length("sequence") == 1
     total = counts.where(single).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"), F.count("*").alias("letters"))
-    counts = counts.join(F.broadcast(total)).where(F.col("yes") + F.col("no") >= LEAST_SHARE * (F.col("all_yes") + F.col("all_no")))
+    counts = counts.join(F.broadcast(total))
     smooth = lambda n, context, shorter: (n + BACKOFF_WEIGHT * shorter) / (context + BACKOFF_WEIGHT)
     even = 1 / (F.col("letters") + 1)
     level = counts.where(single).select(
@@ -107,14 +104,17 @@ def train_ratios(decided: DataFrame) -> DataFrame:
 
 
 def mean_ratio(urls: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Adds ``score``: the mean ratio over a URL's characters, each after its longest known context."""
-    keys = urls.columns
-    scored = _positions(urls.withColumn("row", F.monotonically_increasing_id()))
-    for size in range(LONGEST, 0, -1):
-        known = F.broadcast(ratios.select(F.col("sequence").alias(f"s{size}"), F.col("ratio").alias(f"r{size}")))
-        scored = scored.withColumn("here", _ending_at("letters", "at", size)).join(known, F.col("here") == F.col(f"s{size}"), "left").drop("here", f"s{size}")
-    best = F.coalesce(*(F.col(f"r{size}") for size in range(LONGEST, 0, -1)), F.lit(0.0))
-    return scored.groupBy("row", *keys).agg(F.avg(best).alias("score")).drop("row")
+    """Adds ``score``: the mean ratio over a URL's characters, each after its longest known context.
+
+    The longest known context is looked up once for each distinct sequence of all URLs.
+    """
+    urls = cut_lineage(urls.withColumn("row", F.monotonically_increasing_id()))
+    placed = urls.select("row", F.explode(_ending_at("letters")).alias("sequence"))
+    endings = placed.select("sequence").distinct().select(F.col("sequence").alias("whole"), F.explode(_endings("sequence")).alias("sequence"))
+    known = endings.join(ratios, "sequence").groupBy("whole").agg(F.max_by("ratio", F.char_length("sequence")).alias("ratio"))
+    found = placed.join(known.withColumnRenamed("whole", "sequence"), "sequence", "left")
+    scores = found.groupBy("row").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
+    return urls.join(scores, "row").drop("row")
 
 
 def calibrate(scored: DataFrame) -> float:

@@ -146,6 +146,20 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     assert found[0][:3] == found[1][:3] == ("", "", None) and found[4][2] is None and len(found) == len(urls)
 
 
+def test_rare_sequences_count_in_large_tables(spark):
+    """Made-up URLs: one rejected host appears once among 4,000 accepted URLs."""
+    rows = [(f"\nsite{i % 7}.org/page/{i % 1000}/of/many/others\n", True) for i in range(4000)] + [("\nzqxjv.com/de/\n", False)]
+    ratios = url_filter.train_ratios(spark.createDataFrame(rows, "letters string, accepted boolean")).cache()
+    known = {r["sequence"]: r["ratio"] for r in ratios.collect()}
+    assert set(known) == {text[k : k + n] for text, _ in rows for n in range(1, 6) for k in range(len(text) - n + 1)}
+    assert known["zqxjv"] < 0
+    urls = ["\nzqxjv.net/\n", "\nsite1.net/page\n", "\n\n", "\n\u00fc\n"]
+    for r in url_filter.mean_ratio(spark.createDataFrame([(u,) for u in urls], "letters string"), ratios).collect():
+        text = r["letters"]
+        ends = [next((known[text[k:at]] for k in range(max(at - 5, 0), at) if text[k:at] in known), 0.0) for at in range(1, len(text) + 1)]
+        assert r["score"] == pytest.approx(sum(ends) / len(text))
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up sentences of two languages; low quality is a run of marks."""
     rng = random.Random(2)
