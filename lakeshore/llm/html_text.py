@@ -4,7 +4,8 @@ First pass: every page's containers are scored by the running text they hold,
 and the best one votes for its generalised path of tags and classes.  Spark
 counts the votes per host.  Second pass: each page's text is taken from the
 containers on its host's winning path, or from its own best container if it has
-none there.  Menus, adverts and other furniture are left out in both passes.
+none there.  Menus, adverts and other furniture are left out in both passes.  A form
+is furniture, too, unless it is wrapped around the article.
 """
 
 from __future__ import annotations
@@ -42,10 +43,12 @@ INLINE = frozenset(
     "sub sup time tt u var wbr br".split()
 )
 #: Elements whose text is never part of an article.
-FURNITURE_TAGS = frozenset("head nav footer aside form button select dialog menu object".split())
+FURNITURE_TAGS = frozenset("head nav footer aside button select dialog menu object".split())
 #: An open element of the second kind ends where the first begins.
 IMPLIED_END = {"p": "p", "li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dt", "option": "option", "body": "head"}
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
+#: The path of an article or main element.
+ARTICLE_PATH = re.compile(r">(?:article|main)(?:\.[^>]*)?$")
 #: First or last part of a class or id that marks furniture.
 FURNITURE_NAME = re.compile(
     r"ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed|s)?|promos?|promotion|cookies?|consent|gdpr|notices?|alert|nav|navbar|navigation"
@@ -53,6 +56,10 @@ FURNITURE_NAME = re.compile(
     r"|signup|login|popup|modal|overlay|search|pagination|pager|toolbar|copyright|disclaimer"
 )
 PAGE_HEADER_NAME = re.compile(r"header|masthead|topbar")
+#: A paragraph has this many characters outside links at least; shorter blocks may be labels or bylines.
+PARAGRAPH = 40
+#: A form with this much text outside links, or with half of the page's, holds an article.
+ARTICLE = 500
 
 
 @dataclass
@@ -61,6 +68,7 @@ class Element:
     path: str
     hidden: bool
     in_article: bool
+    form: int = 0
 
 
 @dataclass
@@ -70,6 +78,13 @@ class Block:
     text: str
     linked: int
     containers: list[int] = field(default_factory=list)
+    #: The number of the form around it; 0 outside forms.
+    form: int = 0
+
+    @property
+    def running(self) -> int:
+        """Characters of running text: linked ones count against it."""
+        return max(len(self.text) - 2 * self.linked, 0)
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -101,12 +116,12 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
     open_elements = [Element("", "", False, False)]
     open_containers: list[tuple[int, int]] = []  # depth in open_elements, number in paths
     pieces: list[str] = []
-    linked = at = links = 0
+    linked = at = links = forms = 0
 
     def end_block() -> None:
         nonlocal linked
         if pieces and (text := " ".join(html.unescape("".join(pieces)).split())):
-            blocks.append(Block(text, linked, [number for _, number in open_containers]))
+            blocks.append(Block(text, linked, [number for _, number in open_containers], open_elements[-1].form))
         pieces.clear()
         linked = 0
 
@@ -150,26 +165,55 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
         parent, attributes = open_elements[-1], found["attributes"] or ""
         hidden = parent.hidden or (tag not in INLINE and _is_furniture(tag, attributes, parent.in_article))
         path = f"{parent.path}>{_label(tag, attributes)}" if tag in CONTAINERS else parent.path
-        open_elements.append(Element(tag, path, hidden, parent.in_article or tag in ("article", "main")))
+        form = parent.form
+        if tag == "form" and not form:
+            forms += 1
+            form = forms
+        open_elements.append(Element(tag, path, hidden, parent.in_article or tag in ("article", "main"), form))
         links += tag == "a"
         if tag in CONTAINERS and not hidden:
             open_containers.append((len(open_elements) - 1, len(paths)))
             paths.append(path)
     take(page[at:])
     end_block()
-    return blocks, paths
+    return without_forms(blocks), paths
+
+
+def without_forms(blocks: list[Block]) -> list[Block]:
+    """Leaves out the blocks of forms that hold no article."""
+    held: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        held[block.form] += block.running
+    least = min(ARTICLE, sum(held.values()) / 2)
+    return [b for b in blocks if not b.form or held[b.form] >= least]
+
+
+def whole_article(best: int, blocks: list[Block], paths: list[str]) -> int:
+    """The innermost container around ``best`` that holds all paragraphs of the article.
+
+    An article or main element bounds the article; without one, the page does.
+    """
+    around = next(b.containers[: b.containers.index(best) + 1] for b in blocks if best in b.containers)
+    bounds = [i for i, number in enumerate(around) if ARTICLE_PATH.search(paths[number])]
+    around = around[bounds[-1] if bounds else 0 :]
+    paragraphs = [b.containers for b in blocks if b.running >= PARAGRAPH and around[0] in b.containers]
+    return next((number for number in reversed(around) if all(number in c for c in paragraphs)), best)
 
 
 def best_container(blocks: list[Block], paths: list[str]) -> tuple[int | None, float]:
-    """The container with the most running text, and its score; text deeper inside counts half per level."""
+    """The container of the article, and its score.
+
+    The search starts from the container with the most running text, where text
+    deeper inside counts half per level, and widens to the whole article.
+    """
     scores: dict[int, float] = defaultdict(float)
     for block in blocks:
-        weight = max(len(block.text) - 2 * block.linked, 0)
+        weight = block.running
         for number in reversed(block.containers):
-            scores[number] += weight * (2.0 if re.search(r">(?:article|main)[^>]*$", paths[number]) else 1.0)
+            scores[number] += weight * (2.0 if ARTICLE_PATH.search(paths[number]) else 1.0)
             weight *= 0.5
     best = max(scores, key=lambda number: (scores[number], -number), default=None)
-    return best, scores[best] if best is not None else 0.0
+    return (None, 0.0) if best is None else (whole_article(best, blocks, paths), scores[best])
 
 
 def main_text(page: str, winning_path: str | None) -> str:

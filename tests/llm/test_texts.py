@@ -137,6 +137,19 @@ def test_main_text_comes_from_the_paths_hosts_agree_on(spark):
     assert found == {1: "A & b\nOne two three four\nFive", 2: "A & b\nOne two three four\nFive", 3: "x", 4: "", 5: ""}
 
 
+def test_articles_in_parts_and_in_forms_are_whole():
+    """Made-up pages: an article whose parts have containers of their own, and pages wrapped in a form."""
+    intro, body = "An introduction that says what follows below.", "The body of the text goes on for longer than that. " * 3
+    parts = f"<div><div class=intro><p>{intro}</p></div><div class=body><p>{body}</p></div></div>"
+    whole = f"{intro}\n{body.strip()}"
+    signup = "<form><p>Leave your address to hear from us every week.</p><input name=a></form>"
+    for page in (f"<main>{parts}</main>", f"<body>{parts}</body>", f"<body><form id=aspnetForm><div>{parts}</div></form></body>", f"<body>{parts}{signup}</body>"):
+        blocks, paths = html_text.read_blocks(page)
+        voted = paths[html_text.best_container(blocks, paths)[0]]
+        assert html_text.main_text(page, None) == html_text.main_text(page, voted) == whole
+    assert html_text.main_text("<body><form><div>Short.</div></form></body>", None) == "Short."
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     urls = [None, "no url", "https://X.example.org/en/1?q", "http://example.org/en/2", "http://badexample.org", "http://a.com/fr/x#y", "http://com/de/", "http://a.net/fr/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
