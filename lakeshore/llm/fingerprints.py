@@ -1,11 +1,12 @@
 """Document fingerprints from closed syncmers, built from DataFrame functions only.
 
-The words of a text are its letters.  Of all runs of ``WORD_RUN`` words, a
-closed syncmer is one whose smallest inner hash stands at an edge.  Whether a
-run is chosen depends on its own words only, so equal passages choose equal runs
-wherever they stand: the chosen runs and their positions anchor one text to
-another.  The smallest anchor hashes are a text's fingerprint.  Short texts have
-few words, so their runs of characters count, too.
+The letters of a text are short runs of characters.  A run ends after a byte
+whose value is one more than a multiple of five, about every fourth or fifth, so
+after a change the same runs begin again, with or without spaces.  Of all
+sequences of ``RUN`` letters, a closed syncmer is one whose smallest letter hash
+stands at an edge.  Whether a sequence is chosen depends on its own letters
+only, so equal passages choose equal sequences wherever they stand, in texts of
+any length.  The smallest hashes of the chosen ones are a text's fingerprint.
 """
 
 from __future__ import annotations
@@ -15,44 +16,32 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import cut_lineage, read_table
 
-WORD_RUN, CHARACTER_RUN = 3, 5
-#: Up to this many characters a text is short.
-SHORT_TEXT = 200
+RUN = 3
+#: Bytes up to one that ends a letter; where none comes, a letter has 16 bytes.
+LETTER = "(?s)[^" + "".join(f"\\x{byte:02x}" for byte in range(1, 256, 5)) + "]{0,15}."
 SKETCH_SIZE = 64
 
 
 def syncmers(letters: str, run: int) -> Column:
-    """Closed syncmers of an array column of letter hashes: ``array<struct<hash int, at int>>``.
+    """Hashes of the closed syncmers of an array column of letter hashes.
 
-    Fewer letters than ``run`` make one run; no letters make none.
+    Fewer letters than ``run`` make one sequence; no letters make none.
     """
 
-    def anchor(at: Column) -> Column:
+    def chosen(at: Column) -> Column:
         inner = [F.get(F.col(letters), at + i) for i in range(run)]
-        chosen = F.least(inner[0], inner[-1]) <= F.least(*inner) if run > 1 else F.lit(True)
-        return F.when(F.coalesce(chosen, F.lit(True)), F.struct(F.hash(*inner).alias("hash"), at.alias("at")))
+        return F.when(F.coalesce(F.least(inner[0], inner[-1]) <= F.least(*inner), F.lit(True)), F.hash(*inner))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(letters) - run, F.lit(0)))
-    return F.when(F.size(letters) > 0, F.array_compact(F.transform(starts, anchor))).otherwise(F.array())
-
-
-def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``, the syncmers of the words in column ``text``; a null text has none."""
-    words = F.filter(F.split(text, r"\s+"), lambda word: word != "")
-    hashed = docs.withColumn("word_hashes", F.coalesce(F.transform(words, lambda word: F.hash(word)), F.array().cast("array<int>")))
-    return hashed.withColumn(name, syncmers("word_hashes", WORD_RUN)).drop("word_hashes")
+    return F.when(F.size(letters) > 0, F.array_compact(F.transform(starts, chosen))).otherwise(F.array().cast("array<int>"))
 
 
 def with_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``, the ``SKETCH_SIZE`` smallest distinct anchor hashes of column ``text``, ascending."""
-    short = F.when(F.char_length(text) <= SHORT_TEXT, F.filter(F.split(text, ""), lambda letter: letter != ""))
-    letters = F.coalesce(F.transform(short, lambda letter: F.hash(letter)), F.array().cast("array<int>"))
-    found = with_anchors(docs, text, "word_anchors").withColumn("letter_hashes", letters)
-    found = found.withColumn("letter_anchors", syncmers("letter_hashes", CHARACTER_RUN))
-    hashes = F.concat(F.col("word_anchors.hash"), F.col("letter_anchors.hash"))
-    return found.withColumn(name, F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)).drop(
-        "word_anchors", "letter_hashes", "letter_anchors"
-    )
+    """Adds ``name``, the ``SKETCH_SIZE`` smallest distinct syncmer hashes of column ``text``, ascending; a null text has none."""
+    one_byte_each = F.decode(F.col(text).cast("binary"), "ISO-8859-1")
+    letters = F.transform(F.regexp_extract_all(one_byte_each, F.lit(LETTER), F.lit(0)), lambda letter: F.hash(letter))
+    hashed = docs.withColumn("letter_hashes", F.coalesce(letters, F.array().cast("array<int>")))
+    return hashed.withColumn(name, F.slice(F.sort_array(F.array_distinct(syncmers("letter_hashes", RUN))), 1, SKETCH_SIZE)).drop("letter_hashes")
 
 
 def as_text(sketch: Column) -> Column:
@@ -61,7 +50,7 @@ def as_text(sketch: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The estimated share of anchors that two sketches have in common; 1 if both are empty."""
+    """The estimated share of syncmers that two sketches have in common; 1 if both are empty."""
     both = F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH_SIZE)
     common = F.size(F.array_intersect(F.array_intersect(both, one), other))
     return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))

@@ -127,6 +127,18 @@ def test_fingerprints_tell_edits_from_other_texts(docs):
     assert prints[9] == prints[12] != prints[15] and prints[0] == prints[3] == ""
 
 
+def test_fingerprints_are_alike_at_any_length_and_without_spaces(spark):
+    """Made-up near copies: on both sides of 200 characters, and long texts without spaces."""
+    rng = random.Random(3)
+    letters = lambda n, more="": "".join(rng.choice("abcdefghij" + more) for _ in range(n))
+    spaced, solid = letters(205, "  "), letters(4000)
+    pairs = [(spaced, spaced[:195]), (solid, f"{solid[:2000]}#{solid[2001:]}"), (solid, letters(4000)), ("ab", "ab"), ("ab", "ac")]
+    frame = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    sketched = fingerprints.with_sketch(fingerprints.with_sketch(frame, "a", "one"), "b", "two")
+    near = [r[1] for r in sketched.select("doc_id", fingerprints.likeness(sketched["one"], sketched["two"])).orderBy("doc_id").collect()]
+    assert near[0] > 0.8 and near[1] > 0.9 and near[2] < 0.1 and near[3:] == [1.0, 0.0]
+
+
 def test_main_text_comes_from_the_paths_hosts_agree_on(spark):
     furniture = '<div id="main-nav"><a href=/>Home of everything there is</a></div>{}<div class="comments"><p>Made-up comment, long enough to win.</p></div><footer>c</footer>'
     page = lambda body: f'<html><head><title>T</title></head><body class="has-sidebar">{furniture.format(body)}'
