@@ -2,21 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-
 import numpy as np
 
 
-def mapped(values: np.ndarray) -> np.ndarray:
-    """The same array in a memory-mapped temporary file, which vanishes with the process."""
-    if not values.size:
-        return values
-    with tempfile.TemporaryFile() as file:
-        values.tofile(file)
-        file.flush()
-        return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
-
-
 class EliasFano:
     """Distinct ascending numbers below ``universe``: low bits packed, high bits as a unary bit row.
 
@@ -37,9 +25,6 @@ class EliasFano:
         zeros = 64 - np.bitwise_count(self.high).astype(np.int64)
         self.zeros_before = (np.cumsum(zeros) - zeros).astype(np.uint32 if len(row) < 1 << 32 else np.int64)
 
-    def map_to_file(self) -> None:
-        self.low, self.high, self.zeros_before = mapped(self.low), mapped(self.high), mapped(self.zeros_before)
-
     def _zero(self, number: np.ndarray) -> np.ndarray:
         """Position of the zero with each number in the high bits."""
         at = np.searchsorted(self.zeros_before, number.astype(self.zeros_before.dtype), "right") - 1

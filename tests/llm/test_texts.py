@@ -221,17 +221,44 @@ def test_elias_fano_finds_every_number():
         assert EliasFano(values, universe).find(wanted).tolist() == [places.get(v, -1) for v in wanted.tolist()]
 
 
-def test_model_scores_and_plain_counts(docs):
+@pytest.mark.parametrize(("share", "part"), [(1e-6, 2_000_000), (0.01, 100)])
+def test_model_scores_and_plain_counts(docs, monkeypatch, share, part):
+    """Equal to the probabilities by definition, with one shard or many, and with words in the table or joined."""
+    monkeypatch.setattr(ngram_lm, "SENT_SHARE", share)
+    monkeypatch.setattr(ngram_lm, "SHARD_TOKENS", part)
     train = docs.where("doc_id < 36")
     model = ngram_lm.train(train)
     tokens = [[*(t or "").encode().lower().split(), b""] for t in texts()]
     counts = collections.Counter(w for i, ws in enumerate(tokens) if i * 3 < 36 for w in ws)
     total = sum(counts.values())
-    for r in ngram_lm.score_texts(docs, model).collect():
+    grams = {n: collections.Counter() for n in (2, 3)}
+    for ws in tokens[:12]:
+        grams[2].update(zip([b"", *ws], ws))
+        grams[3].update(zip([b"", *ws], ws, ws[1:]))
+    grams = {n: {g: c for g, c in found.items() if c > 1} for n, found in grams.items()}
+    seen = collections.Counter(counts.values())
+    off = min(max(seen[1] / max(seen[1] + 2 * seen[2], 1), 0.1), 0.9)
+    kept = collections.Counter()
+    for n in (2, 3):
+        for gram, c in grams[n].items():
+            kept[gram[:-1]] += c - 0.75
+
+    def chance(context, word):
+        if not context:
+            return (counts[word] - off) / total if word in counts else off * len(counts) / total
+        times = counts[context[0]] if len(context) == 1 else grams[2].get(context, 0)
+        shorter = chance(context[1:], word)
+        if not times:
+            return shorter
+        return max(grams[len(context) + 1].get((*context, word), 0) - 0.75, 0) / times + max(1 - kept[context] / times, 1e-6) * shorter
+
+    assert sum(chance(tuple(tokens[3][:2]), w) for w in [*counts, b"never seen"]) == pytest.approx(1)
+    found = ngram_lm.score_texts(docs, model).collect()
+    assert len(found) == len(tokens)
+    for r in found:
         own = tokens[r["doc_id"] // 3]
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(counts[w] > 0 for w in own))
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0
-    size = model.trie.classes
-    following = lambda a, b: sum(10 ** model.trie.score(np.array([a, b, c]), np.array([True, False, False]))[2] for c in range(size))
-    assert following(1, 2) == pytest.approx(1, abs=0.05)
+        assert r["base_score"] == pytest.approx(base)
+        before = [b"", *own]
+        assert r["score"] == pytest.approx(sum(np.log10(chance(tuple(before[max(k - 1, 0) : k + 1]), w)) for k, w in enumerate(own)))
