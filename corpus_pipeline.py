@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import decontamination, jaccard_join, language, packing, quality
-from lakeshore.session import read_table, scratch_dir
+from lakeshore.session import cut_lineage, read_table, scratch_dir
 
 #: A document stays if its language is at least this sure, and its quality at least this likely.
 LEAST_LANGUAGE_SCORE, LEAST_QUALITY_SCORE = 0.5, 0.5
@@ -34,9 +34,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = jaccard_join.join_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    ``doc_id`` identifies a document, so one of its repeated rows stays.  Rows
+    without a ``doc_id`` are not compared and all stay.
+    """
+    named = docs.where("doc_id is not null")
+    found = jaccard_join.join_similar(named).groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or(F.expr("doc_id = component_id")).alias("first"))
+    kept = cut_lineage(found.where("first").select("doc_id", "n"))
+    single = named.join(kept.where("n = 1"), "doc_id", "left_semi")
+    repeated = named.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

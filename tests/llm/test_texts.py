@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lakeshore.llm import (
     decontamination,
     fingerprints,
@@ -118,6 +119,13 @@ def test_components_equal_all_pairs(docs, monkeypatch, part):
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_and_all_without_an_id_stay(spark):
+    one, other = texts()[3], texts()[-5]
+    rows = [(1, one), (1, one), (2, one), (3, other), (3, other), (4, "alone"), (None, one), (None, "no id")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, one), (3, other), (4, "alone"), (0, one), (0, "no id")])
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs):
     both = docs.selectExpr("doc_id", "text", "substring(text, 1, 400) as cut")
     sketched = fingerprints.with_sketch(fingerprints.with_sketch(both, "text", "one"), "cut", "two")
