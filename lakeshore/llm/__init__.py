@@ -12,4 +12,7 @@ Each module holds one operator and the job that applies it to whole tables:
 * ``quality``          - score quality (random-indexing word vectors)
 * ``language``         - identify languages (conditional random field)
 * ``ngram_lm``         - score texts (n-gram trie in Elias-Fano arrays)
+* ``collocations``     - mine phrases whose words belong together (partitioned counting)
+* ``line_dedup``       - drop lines that many documents share (sorted line hashes)
+* ``hard_negatives``   - find near misses of another label (tree of split points)
 """
