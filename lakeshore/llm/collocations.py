@@ -34,7 +34,7 @@ PHRASES_PER_LANGUAGE = 2000
 LONGER_PERCENT = 50
 UNKNOWN_LANGUAGE = "und"
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 BITMAP_BITS = 1 << 27
 ROWS_SENT = 200_000
 #: Ends a piece; this byte is in no UTF-8 text.

@@ -34,7 +34,7 @@ def expected_collocations(rows: list[tuple], least: int) -> dict[tuple, tuple]:
     return found
 
 
-@pytest.mark.parametrize("shard_words", [2_000_000, 40])
+@pytest.mark.parametrize("shard_words", [1_000_000, 40])
 def test_collocations_equal_plain_counts(spark, monkeypatch, shard_words):
     """Made-up texts with pieces, tabs, odd white space, nulls, repeats and one very long row."""
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
