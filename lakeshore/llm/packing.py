@@ -13,7 +13,7 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -56,17 +56,22 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
-        self.forget()
-
-    def forget(self) -> None:
-        """Start anew with the end mark as the only word."""
-        self.numbers = WordNumbers()
+        self.numbers = WordNumbers()  # the end mark is the first word
         self.numbers[None] = 0
         self.parts: dict[str, list[int]] = {"": []}
         self.ids = np.array([END_ID], dtype=np.uint32)
         self.starts, self.sizes = np.array([0]), np.array([1])
         self.ends_sentence = np.array([True])
 
+    def keep_first(self, words: int) -> None:
+        """Forget the words met last.  Frequent ones come up early, so they stay."""
+        first = islice(self.numbers.items(), words)
+        self.numbers = WordNumbers()
+        self.numbers.update(first)
+        self.parts = dict(islice(self.parts.items(), words))
+        self.ids = self.ids[: self.starts[words]]
+        self.starts, self.sizes, self.ends_sentence = self.starts[:words], self.sizes[:words], self.ends_sentence[:words]
+
     def _part(self, part: str) -> list[int]:
         """Ids of one lower-case pre-token of Latin-1 letters, or of ASCII marks."""
         if part not in self.parts:
@@ -83,7 +88,7 @@ class WordIds:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, tokens of each text (with its end id), and the places after sentences."""
         if len(self.numbers) > CACHED_WORDS:
-            self.forget()
+            self.keep_first(CACHED_WORDS // 2)
         found, counts = self.numbers.of([[*split_words(text), None] for text in texts])
         if new := self.numbers.take_new():
             coded = [self._word(word) for word in new]

@@ -87,6 +87,17 @@ def test_token_counts_and_packed_ids_equal_the_library(docs):
     assert ids == {i * 3: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts())}
 
 
+@needs_vocabulary
+def test_ids_are_the_same_when_words_are_forgotten(monkeypatch):
+    path = f"{FOLDER}/word_bpe_49k.json"
+    rows = [t or "" for t in texts()]
+    whole, small = packing.WordIds(path), packing.WordIds(path)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    for text in rows * 2:
+        ids, sizes, _ = small.encode([text])
+        assert len(small.numbers) == len(small.starts) and ids.tolist() == [*whole.tokenizer.encode(text, add_special_tokens=False).ids, 1] and sizes.tolist() == [len(ids)]
+
+
 def test_cuts_cost_least():
     rng = random.Random(1)
     for _ in range(50):
