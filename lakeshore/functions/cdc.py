@@ -66,15 +66,18 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def envelope(value: Column | str = "value") -> Column:
-    """The parsed envelope struct; null when the value is null or not one JSON value.
+def with_envelope(messages: DataFrame, value: str = "value", envelope_type: T.StructType = ENVELOPE_TYPE) -> DataFrame:
+    """Add ``envelope``, the parsed message; null when the value is null or not one JSON value.
 
-    ``from_json`` ignores what follows the first value, so the text also has to
-    parse as the only element of an array.
+    ``from_json`` ignores what follows the first value.  The text is therefore
+    read as the first field of an object, whose second field is only reached
+    when the text ends where its value does.  ``inline`` makes the result a row of
+    its own: neither a filter nor several fields taken from it repeat the parse.
     """
-    v = (F.col(value) if isinstance(value, str) else value).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>")
-    return F.when(F.size(elements) == 1, F.from_json(v, ENVELOPE_TYPE))
+    framed = F.concat(F.lit('{"_message": '), F.col(value).cast("string"), F.lit(', "_message_end": 1}'))
+    whole = T.StructType([T.StructField("_message", envelope_type), T.StructField("_message_end", T.IntegerType())])
+    parsed = messages.select("*", F.inline(F.array(F.from_json(framed, whole))))
+    return parsed.withColumn("envelope", F.when(F.col("_message_end") == 1, F.col("_message"))).drop("_message", "_message_end")
 
 
 def message_key(key: Column | str = "msg_key") -> Column:
@@ -95,11 +98,10 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     the five order-item fields.  ``keep`` lists extra input columns to carry.
     """
     keep = keep if keep is not None else MESSAGE_ID
-    env = envelope("value")
-    after = env["payload"]["after"]
-    source = env["payload"]["source"]
+    payload = F.col("envelope.payload")
+    after, source = payload["after"], payload["source"]
     ts_ms = source["ts_ms"]
-    return messages.select(
+    return with_envelope(messages).select(
         *[F.col(c) for c in keep],
         after["Order_ID"].alias("Order_ID"),
         after["Product_ID"].alias("Product_ID"),
@@ -120,21 +122,20 @@ def decode_changes(messages: DataFrame, require_key: bool = True) -> DataFrame:
     Returns the key ids, op, the after-image fields and the ordering columns
     (ts_ms, broker_ts, kafka_partition, msg_offset).
     """
-    env = envelope("value")
-    key = message_key("msg_key")
-    after = env["payload"]["after"]
-    parsed = messages.select(
+    payload = F.col("envelope.payload")
+    key, after = F.col("_key"), payload["after"]
+    parsed = with_envelope(messages.withColumn("_key", message_key("msg_key"))).select(
         key["Order_ID"].alias("Order_ID"),
         key["Product_ID"].alias("Product_ID"),
-        env["payload"]["op"].alias("op"),
+        payload["op"].alias("op"),
         after["Amount"].alias("Amount"),
         _finite(after["Price_Sold"]).alias("Price_Sold"),
         _finite(after["Margin"]).alias("Margin"),
-        env["payload"]["source"]["ts_ms"].alias("ts_ms"),
+        payload["source"]["ts_ms"].alias("ts_ms"),
         "broker_ts",
         "kafka_partition",
         "msg_offset",
-        env.isNotNull().alias("_parsed"),
+        F.col("envelope").isNotNull().alias("_parsed"),
     )
     keep = F.col("_parsed") & F.col("op").isin("c", "u", "d")
     if require_key:

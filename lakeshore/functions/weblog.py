@@ -8,7 +8,7 @@ Java regular expressions treat ``\\d``, ``\\w`` and ``\\s`` as ASCII classes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The combined-log pattern: client, ident, user, [time zone], "request", status, bytes, "referrer", "agent".
@@ -20,44 +20,37 @@ COMBINED_LOG_PATTERN = (
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
-def log_group(line: Column | str, index: int) -> Column:
-    """Group ``index`` of the combined-log pattern, or '' when the line does not match."""
-    return F.regexp_extract(F.col(line) if isinstance(line, str) else line, COMBINED_LOG_PATTERN, index)
+# The nine groups in order.
+LOG_FIELDS = ["client", "identity", "user", "request_time", "request", "status", "bytes", "referrer", "agent"]
 
 
-def log_matches(line: Column | str) -> Column:
-    """True when the line matches the pattern (group 1 is never empty on a match)."""
-    return log_group(line, 1) != F.lit("")
+def parse_lines(lines: DataFrame, line: str = "value") -> DataFrame:
+    """Add ``matched`` and the nine groups as text columns, '' on lines the pattern rejects.
 
+    The pattern runs once per line: a match is replaced by its groups, one per
+    text line, which a stored log line cannot hold itself.  ``explode`` of the
+    one array makes it a row of its own, so that filters and fields taken from
+    it do not run the pattern again.
+    """
+    groups = "".join(f"\n${k}" for k in range(1, len(LOG_FIELDS) + 1))
+    found = F.split(F.regexp_replace(F.col(line), COMBINED_LOG_PATTERN, groups), "\n", -1)
+    split = lines.select("*", F.explode(F.array(found)).alias("_groups"))
+    matched = (F.size("_groups") == len(LOG_FIELDS) + 1) & (F.get("_groups", F.lit(0)) == "")
+    fields = [F.when(matched, F.get("_groups", F.lit(k))).otherwise("").alias(name) for k, name in enumerate(LOG_FIELDS, 1)]
+    return split.select(*lines.columns, matched.alias("matched"), *fields)
 
-def log_bytes(line: Column | str) -> Column:
-    """Group 7 read as a long; '-' or any non-number gives null."""
-    return log_group(line, 7).try_cast("bigint")
 
-
-def log_status(line: Column | str) -> Column:
-    """Group 6 as an integer, null when the line does not match."""
-    return log_group(line, 6).try_cast("int")
+def log_time(request_time: Column | str = "request_time") -> Column:
+    """The request time as a timestamp instant; null when it is not a valid date."""
+    raw = F.regexp_replace(F.col(request_time) if isinstance(request_time, str) else request_time, r"\s", " ")
+    return F.try_to_timestamp(raw, F.lit(LOG_TIME_FORMAT))
 
 
-def log_time(line: Column | str) -> Column:
-    """The request time (group 4) as a timestamp instant; null when it is not a valid date."""
-    raw = F.regexp_replace(log_group(line, 4), r"\s", " ")
-    return F.try_to_timestamp(raw, F.lit(LOG_TIME_FORMAT))
+def log_bytes() -> Column:
+    """The bytes sent as a long; '-' or any non-number gives null."""
+    return F.col("bytes").try_cast("bigint")
 
 
 def utc_hour(ts: Column) -> Column:
     """Truncate an instant to its UTC hour, independent of the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
-
-
-def parse_log(line: Column | str = "value") -> dict[str, Column]:
-    """The parsed fields of a log line as named columns."""
-    return {
-        "matched": log_matches(line),
-        "client": log_group(line, 1),
-        "user": log_group(line, 3),
-        "uri": log_group(line, 5),
-        "status": log_status(line),
-        "bytes": log_bytes(line),
-    }

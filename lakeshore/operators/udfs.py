@@ -36,6 +36,11 @@ def batch_udf(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., C
     return F.pandas_udf(fn, return_type)
 
 
+def arrow_batch_udf(fn: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A vectorised UDF over Arrow arrays; structures and lists arrive as they are, without a Python object per row."""
+    return F.arrow_udf(fn, return_type)
+
+
 def grouped_batches(
     df: DataFrame,
     keys: list[str],

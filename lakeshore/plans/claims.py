@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakeshore.operators.quality import assert_rows_satisfy
 from lakeshore.session import read_table, scratch_dir
 from lakeshore.sources.files import (
-    NULL_MARKER,
     overwrite_partitions,
     read_csv_inferred,
     read_csv_text,
@@ -23,6 +22,8 @@ from lakeshore.sources.files import (
     write_text_lines,
 )
 
+# Texts may hold line breaks.  The files come from Spark's own tasks, so none is too large for one task to read.
+ANY_TEXT = {"line_breaks": True, "line_sep": "\n"}
 CLAIM_SCHEMA = "name string, purchase string, cost float, claimed_on date"
 
 
@@ -34,22 +35,22 @@ def claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims written as '|'-separated CSV with a header, read back as text columns."""
     path = scratch_dir(spark, "claims-psv")
-    write_csv(claims(spark, tables_dir), path, header=True, sep="|", null_value=NULL_MARKER)
-    return read_csv_text(spark, path, header=True, sep="|", null_value=NULL_MARKER, line_sep="\n")
+    write_csv(claims(spark, tables_dir), path, header=True, sep="|")
+    return read_csv_text(spark, path, header=True, sep="|", **ANY_TEXT)
 
 
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headerless CSV read back with a declared schema, fields bound by position."""
     path = scratch_dir(spark, "claims-csv")
-    write_csv(claims(spark, tables_dir), path, header=False, null_value=NULL_MARKER)
-    return read_csv_typed(spark, path, CLAIM_SCHEMA, header=False, null_value=NULL_MARKER, line_sep="\n")
+    write_csv(claims(spark, tables_dir), path, header=False)
+    return read_csv_typed(spark, path, CLAIM_SCHEMA, header=False, **ANY_TEXT)
 
 
 def csv_inferred_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headered CSV read back with types inferred from the data."""
     path = scratch_dir(spark, "claims-csv")
-    write_csv(claims(spark, tables_dir), path, header=True, null_value=NULL_MARKER)
-    return read_csv_inferred(spark, path, header=True, null_value=NULL_MARKER, line_sep="\n")
+    write_csv(claims(spark, tables_dir), path, header=True)
+    return read_csv_inferred(spark, path, header=True, **ANY_TEXT)
 
 
 def json_lines_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.udfs import (
+    arrow_batch_udf,
     batch_udf,
     bound_offset_udf,
     grouped_batches,
@@ -143,6 +145,64 @@ def row_to_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.select(F.create_map(*entries).alias("fields"))
 
 
+def _entries(vectors: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of a batch of vectors as ``row * width + position`` with their values; a null value is 0."""
+    positions, values = vectors.field("positions"), vectors.field("values")
+    rows = np.repeat(np.arange(len(vectors)), pc.fill_null(pc.list_value_length(positions), 0).to_numpy())
+    return rows * width + pc.list_flatten(positions).to_numpy(), pc.fill_null(pc.list_flatten(values), 0.0).to_numpy()
+
+
+def cosine_of_structures(a: pa.Array, b: pa.Array, norm_a: pa.Array, norm_b: pa.Array) -> pa.Array:
+    """Caller's function: cosine of two sparse vectors, each a structure of ``positions`` and ``values``.
+
+    The sum over shared positions of the products of values, divided by the
+    product of the norms; 0 where that product is 0, null where an argument is.
+    """
+    ends = [pc.max(pc.list_flatten(v.field("positions"))).as_py() or 0 for v in (a, b)]
+    width = max(ends) + 1
+    (keys_a, values_a), (keys_b, values_b) = _entries(a, width), _entries(b, width)
+    order = np.argsort(keys_b, kind="stable")
+    keys_b, values_b = np.append(keys_b[order], -1), np.append(values_b[order], 0.0)
+    at = np.searchsorted(keys_b[:-1], keys_a)
+    shared = keys_b[at] == keys_a
+    with np.errstate(invalid="ignore", over="ignore"):
+        dots = np.bincount(keys_a[shared] // width, values_a[shared] * values_b[at[shared]], len(a))
+        norms = pc.fill_null(pc.multiply(norm_a, norm_b), 0.0).to_numpy(zero_copy_only=False)
+        cosine = np.divide(dots, norms, out=np.zeros(len(a)), where=norms != 0)
+    missing = np.logical_or.reduce([x.is_null().to_numpy(zero_copy_only=False) for x in (a, b, norm_a, norm_b)])
+    return pa.array(cosine, mask=missing)
+
+
+def as_vector(values: Column) -> Column:
+    """A list of numbers as the structure of positions and values that callers' vector functions take; null stays null."""
+    numbers = F.transform(values, lambda x: x.cast("double"))
+    positions = F.transform(values, lambda _, i: i)
+    return F.when(values.isNotNull(), F.struct(positions.alias("positions"), numbers.alias("values")))
+
+
+def vector_length(values: Column) -> Column:
+    """Euclidean length of a list of numbers; null elements count as 0."""
+    square = lambda total, x: total + F.coalesce(x.cast("double") * x.cast("double"), F.lit(0.0))
+    return F.sqrt(F.aggregate(values, F.lit(0.0), square))
+
+
+def similarity_to_first(vectors: DataFrame, key: str, vector: str) -> DataFrame:
+    """``key, similarity``: every vector scored against the non-null one with the smallest key.
+
+    That one vector is a single broadcast row.  Without any vector all scores are null.
+    """
+    first = vectors.where(F.col(vector).isNotNull()).agg(F.min_by(vector, key).alias("_first"))
+    query = first.select(as_vector(F.col("_first")).alias("_query"), vector_length(F.col("_first")).alias("_query_length"))
+    similarity = arrow_batch_udf(cosine_of_structures, "double")
+    scored = similarity(as_vector(F.col(vector)), F.col("_query"), vector_length(F.col(vector)), F.col("_query_length"))
+    return vectors.select(key, vector).crossJoin(F.broadcast(query)).select(key, scored.alias("similarity"))
+
+
+def udf_struct_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cosine to the first one, by a caller's function over vector structures."""
+    return similarity_to_first(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
 # DuckDB statements of the same results, used to test the jobs above.
 
 ALLOWABLE_TOTALS_SQL = """

@@ -15,7 +15,7 @@ when their measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.session import cut_lineage
@@ -42,6 +42,10 @@ _REV_RE = r"-rev(\d+)\.csv$"
 _QUOTED_RE = r'"(?:[^"]|"")*"'
 
 
+# White space of the dialect: every character up to the space, but no no-break space.
+BLANKS = "".join(map(chr, range(33)))
+
+
 def _csv_schema(width: int) -> str:
     return ", ".join(f"_c{i} string" for i in range(width))
 
@@ -70,7 +74,7 @@ def parsed_struct(line: Column, width: int) -> Column:
 
 def fields_of(parsed: Column, width: int) -> Column:
     """Array of a parsed struct's fields without surrounding white space; empty fields are null."""
-    trimmed = [F.btrim(parsed[f"_c{i}"], F.lit(" \t\r\n")) for i in range(width)]
+    trimmed = [F.btrim(parsed[f"_c{i}"], F.lit(BLANKS)) for i in range(width)]
     return F.array(*[F.when(field != F.lit(""), field) for field in trimmed])
 
 
@@ -175,23 +179,28 @@ def raw_records(lines: DataFrame, info: DataFrame | None = None, width: int | No
     return parsed.select("file_name", "line_no", *cols, "kept")
 
 
-def read_spend_files(
-    spark, folder: str, encoding: str = "ISO-8859-1", glob: str = "*.csv"
-) -> DataFrame:
-    """Spend CSV files under ``folder`` (any depth) as (file_name, line_no, line) rows.
+def file_lines(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Files given as bytes (path, content) as (file_name, line_no, line) rows.
+
+    A line ends at ``\\n``, ``\\r`` or ``\\r\\n``, also inside quotes, and lines are
+    numbered from 1.  Lines of white space alone become empty, so that they are
+    no records.  A file without bytes has one empty line.
+    """
+    lines = F.split(F.decode(F.coalesce("content", F.lit(b"")), encoding), r"\r\n|\r|\n", -1)
+    numbered = files.select(F.col("path").alias("file_name"), F.posexplode(lines).alias("at", "line"))
+    line = F.when(F.btrim("line", F.lit(BLANKS)) == "", "").otherwise(F.col("line"))
+    return numbered.select("file_name", (F.col("at") + 1).cast("int").alias("line_no"), line.alias("line"))
+
+
+def list_spend_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """The files under ``folder``, at any depth, with their bytes."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(folder)
+
+
+def read_spend_files(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1", glob: str = "*.csv") -> DataFrame:
+    """Spend CSV files under ``folder`` as (file_name, line_no, line) rows.
 
-    Files are read as binary and decoded on the executors with ``encoding``,
-    then cut into physical lines (``\\n`` or ``\\r\\n``), numbered from 1.
     ``file_name`` is the full path, which still holds the
     ``spend/<unit>/<yyyy>/<mm>/`` layout the publishing job reads.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-    )
-    text = F.decode(F.col("content"), encoding)
-    return files.select(
-        F.col("path").alias("file_name"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return file_lines(list_spend_files(spark, folder, glob), encoding)

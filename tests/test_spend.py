@@ -263,3 +263,89 @@ def test_files_published_one_at_a_time(spark, workdir):
     # The file comes again without records: it fails, although its earlier records are still in the lake.
     emptied = publishing.curate(lines_frame(spark, {name: ["t", HEADER]}), lake)
     assert emptied.count() == 0
+
+
+def test_a_failing_file_without_records_clears_the_failed_zone_and_writes_no_fact(spark, workdir):
+    lake = SpendLake(workdir)
+    small = ["t", HEADER, row("January 2021", "IT", "Ops", "Acme", "R1", "30")]
+    good = ["t", HEADER, row("January 2021", "IT", "Ops", "Acme", "R1", "30000")]
+    assert publishing.publish(spark, lines_frame(spark, {path("u1", 2021, 1): small}), lake).count() == 0
+    assert [r["Amount"] for r in publishing.read_failed(spark, lake).collect()] == [30.0]
+    publishing.publish(spark, lines_frame(spark, {path("u1", 2021, 1): good}), lake)
+    version = publishing.latest_version_path(spark, lake.fact_root)
+    fact = publishing.publish(spark, lines_frame(spark, {path("u1", 2021, 2): [""]}), lake)
+    assert [(r["Reference"], r["Amount"]) for r in fact.collect()] == [("R1", 30000.0)]
+    assert publishing.read_failed(spark, lake).count() == 0
+    assert publishing.latest_version_path(spark, lake.fact_root) == version
+
+
+def _made_up_files() -> dict[str, bytes]:
+    """Files as bytes with every kind of line end, one inside quotes, odd white space, and some without records."""
+    rows = [row("March 2021", "IT", "Ops", "Café Noël ", "R1", "£26,000.50"), row("March 2021", "IT", " \x01 ", '"Split\nLtd"', "R2", "90000"), row("March 2021", "IT", "Ops", '" \x1fAcme "', "R3", "50000")]
+    name = lambda month, unit="u1": f"file:/data/{path(unit, 2021, month)}"
+    return {
+        name(3): "\r".join(["", " \t", "Title £25,000", "\x00", HEADER, *rows]).encode("latin-1"),
+        name(4): "\r\n".join(["Title", HEADER, rows[0].replace("March", "April"), ""]).encode("latin-1"),
+        name(5): b"", name(6): b"Title only", name(7): b"\nTitle\n" + HEADER.encode(),
+        name(4, "u2"): "\n".join(["Title", HEADER, rows[0]]).encode("utf-8"),
+        "file:/data/spend/u1/about.txt": "\n".join(["Title", HEADER, rows[0]]).encode("latin-1"),
+    }
+
+
+def test_files_given_as_bytes_are_published_end_to_end(spark, workdir):
+    files = spark.createDataFrame([(name, bytearray(data)) for name, data in _made_up_files().items()], "path string, content binary")
+    lake = SpendLake(workdir)
+    found = publishing.publish_files(spark, files, lake).collect()
+    one, day = "Café Noël ", dt.date(2021, 3, 1)
+    read_wrong = one.encode("utf-8").decode("latin-1")  # a file saved as UTF-8 is read as what it should be
+    hashes = {r["s"]: r["h"] for r in spark.createDataFrame([(s,) for s in (one, "Acme", read_wrong)], "s string").select("s", F.hash("s").alias("h")).collect()}
+    wanted = [("u1", day, hashes[one], "Ops", "R1", 26000.5), ("u1", dt.date(2021, 4, 1), hashes[one], "Ops", "R1", 26000.5), ("u1", day, hashes["Acme"], "Ops", "R3", 50000.0)]
+    rows = [(r["unit"], r["Date"], r["supplier_hash"], r["Expense_Area"], r["Reference"], r["Amount"]) for r in found]
+    assert sorted(r for r in rows if r[0] == "u1") == sorted(wanted)
+    assert [r for r in rows if r[0] == "u2"] in ([("u2", day, hashes[read_wrong], "Ops", "R1", None)], [])
+    again = publishing.publish_files(spark, files, lake).collect()
+    assert sorted(map(str, again)) == sorted(map(str, found))
+
+
+def test_a_folder_of_files_is_published(spark, workdir):
+    from pathlib import Path
+
+    for name, data in _made_up_files().items():
+        target = Path(workdir.removeprefix("file:")) / "in" / name.removeprefix("file:/data/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(data)
+    fact = publishing.publish_folder(spark, f"{workdir}/in", f"{workdir}/lake")
+    assert sorted(r["Reference"] for r in fact.filter("unit = 'u1'").collect()) == ["R1", "R1", "R3"]
+
+
+def test_star_report_names_every_payment_once(spark, tiny, workdir):
+    """Also with two values under one key, which is put into the dimension on purpose."""
+    lake = SpendLake(workdir)
+    lines = publishing._lines(spark, tiny)
+    fact = publishing.publish(spark, lines, lake).collect()
+    names = {(r["unit"], r["dimension"], r["hash"]): r["value"] for r in publishing.read_dimensions(spark, lake).collect()}
+    wanted: dict[tuple, list] = {}
+    for r in fact:
+        key = (r["unit"], r["Date"] and r["Date"].year, names[r["unit"], "expense_type", r["expense_type_hash"]], names[r["unit"], "supplier", r["supplier_hash"]])
+        wanted.setdefault(key, []).append(r["Amount"])
+    report = {tuple(r)[:4]: (r["total"], r["payments"]) for r in publishing.star_report(spark, lake).collect()}
+    assert report.keys() == wanted.keys()
+    for key, amounts in wanted.items():
+        known = [a for a in amounts if a is not None]
+        assert report[key] == (pytest.approx(sum(known)) if known else None, len(amounts))
+    unit, _, hash_ = next(k for k in names if k[1] == "supplier" and names[k])
+    spark.createDataFrame([(unit, "\x01first", hash_), (unit, None, hash_)], "unit string, value string, hash int").write.mode("append").parquet(lake.dimension("supplier"))
+    report = publishing.star_report(spark, lake)
+    assert report.agg(F.sum("payments")).first()[0] == len(fact)
+    assert report.filter(F.col("Supplier") == "\x01first").count() > 0
+
+
+def test_reconciliation_finds_each_kind_of_difference(spark):
+    columns = "unit string, Date date, expense_type_hash int, Expense_Area string, supplier_hash int, Reference string, Amount float"
+    key = lambda reference, area="x": ("u", None, 1, area, 2, reference)
+    issued = [(*key("same", None), 1.5), (*key("sum"), 1.0), (*key("sum"), 2.0), (*key("missing"), None), (*key("other"), 5.0), (*key("null"), None), (*key("gone"), 1.0)]
+    fact = [(*key("same", None), 1.5), (*key("sum"), 3.0), (*key("stale"), 4.0), (*key("other"), 6.0), (*key("null"), None), (*key("gone"), None)]
+    found = publishing.reconcile(spark.createDataFrame(issued, columns), spark.createDataFrame(fact, columns)).collect()
+    assert sorted((r["Reference"], r["status"], r["issued_amount"], r["published_amount"]) for r in found) == [
+        ("gone", "amount", 1.0, None), ("missing", "missing", None, None), ("other", "amount", 5.0, 6.0), ("stale", "stale", None, 4.0)
+    ]

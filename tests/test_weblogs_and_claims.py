@@ -79,17 +79,16 @@ def test_allowable_totals(spark):
 
 def test_text_round_trips_keep_spaces_and_nulls(spark, workdir):
     df = _claims(spark)
-    claims.write_csv(df, f"{workdir}/psv", header=True, sep="|", null_value=claims.NULL_MARKER)
-    back = claims.read_csv_text(spark, f"{workdir}/psv", header=True, sep="|", null_value=claims.NULL_MARKER).collect()
+    claims.write_csv(df, f"{workdir}/psv", header=True, sep="|")
+    back = claims.read_csv_text(spark, f"{workdir}/psv", header=True, sep="|").collect()
     purchases = sorted((r["purchase"] for r in back), key=str)
     assert purchases == sorted(["Drink", "drink", "Drink ", None, "Taxi", "Drink", " Food", " Food", ""], key=str)
     assert "1.25" in {r["cost"] for r in back} and None in {r["cost"] for r in back}
     typed_path = f"{workdir}/csv"
     claims.write_csv(df, typed_path, header=False)
     typed = claims.read_csv_typed(spark, typed_path, claims.CLAIM_SCHEMA)
-    # with nulls written as empty fields, only the empty purchase reads back as null
-    expected = df.withColumn("purchase", F.when(F.col("purchase") != "", F.col("purchase")))
-    assert typed.exceptAll(expected).count() == 0 and expected.exceptAll(typed).count() == 0
+    assert typed.exceptAll(df).count() == 0 and df.exceptAll(typed).count() == 0
+    assert "E3,\"\",1.0" in {r["value"][:9] for r in spark.read.text(typed_path).collect()}
 
 
 def test_partitioned_write_keeps_case_and_spaces(spark, workdir):
@@ -112,13 +111,13 @@ def test_random_column_is_uniform_and_repeatable(spark):
 
 
 def test_csv_keeps_empty_texts_nulls_and_line_breaks(spark, workdir):
-    from lakeshore.sources.files import NULL_MARKER, read_csv_inferred, read_csv_typed, write_csv
+    from lakeshore.sources.files import read_csv_inferred, read_csv_typed, write_csv
 
-    rows = [("", 1.5), (None, None), ("two\nlines", 2.5), ("a\r\nb, c", 0.5)]
+    rows = [("", 1.5), (None, None), ("\\N", 3.5), ("two\nlines", 2.5), ("a\r\nb, c", 0.5)]
     df = spark.createDataFrame(rows, "name string, cost double")
-    write_csv(df, f"{workdir}/plain", header=False, null_value=NULL_MARKER)
-    write_csv(df, f"{workdir}/headed", header=True, null_value=NULL_MARKER)
-    typed = read_csv_typed(spark, f"{workdir}/plain", "name string, cost double", null_value=NULL_MARKER, line_sep="\n")
-    inferred = read_csv_inferred(spark, f"{workdir}/headed", null_value=NULL_MARKER, line_sep="\n")
+    write_csv(df, f"{workdir}/plain", header=False)
+    write_csv(df, f"{workdir}/headed", header=True)
+    typed = read_csv_typed(spark, f"{workdir}/plain", "name string, cost double", line_breaks=True, line_sep="\n")
+    inferred = read_csv_inferred(spark, f"{workdir}/headed", line_breaks=True, line_sep="\n")
     for back in (typed, inferred):
         assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
