@@ -61,7 +61,7 @@ ARRIVAL_ORDER = ["broker_ts", "kafka_partition", "msg_offset"]
 DECODED_COLUMNS = MESSAGE_ID + ORDER_ITEM_FIELDS + ["version", "ts_ms", "event_time"]
 
 
-def _finite(c: Column) -> Column:
+def finite(c: Column) -> Column:
     """Null out NaN and infinities, which no JSON number within float range yields."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
@@ -106,8 +106,8 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         after["Order_ID"].alias("Order_ID"),
         after["Product_ID"].alias("Product_ID"),
         after["Amount"].alias("Amount"),
-        _finite(after["Price_Sold"]).alias("Price_Sold"),
-        _finite(after["Margin"]).alias("Margin"),
+        finite(after["Price_Sold"]).alias("Price_Sold"),
+        finite(after["Margin"]).alias("Margin"),
         source["version"].alias("version"),
         ts_ms.alias("ts_ms"),
         event_time_from_millis(ts_ms).alias("event_time"),
@@ -129,8 +129,8 @@ def decode_changes(messages: DataFrame, require_key: bool = True) -> DataFrame:
         key["Product_ID"].alias("Product_ID"),
         payload["op"].alias("op"),
         after["Amount"].alias("Amount"),
-        _finite(after["Price_Sold"]).alias("Price_Sold"),
-        _finite(after["Margin"]).alias("Margin"),
+        finite(after["Price_Sold"]).alias("Price_Sold"),
+        finite(after["Margin"]).alias("Margin"),
         payload["source"]["ts_ms"].alias("ts_ms"),
         "broker_ts",
         "kafka_partition",

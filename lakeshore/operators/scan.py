@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,3 +88,19 @@ def exclusive_running_max(
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, out_col])
 
     return ranged.mapInArrow(scan, schema).drop(_PART)
+
+
+def with_next(df: DataFrame, keys: Sequence[str], at: str, out_col: str, slice_size: int) -> DataFrame:
+    """Add ``out_col``: the next larger value of ``at`` (a long) among the rows of the same keys, null for the last.
+
+    A key's rows are put in order by slices of ``slice_size`` only, so a key with
+    a large share of all rows is spread over many tasks.  What follows a slice's last row
+    is the first row of the key's next slice, taken from one row per slice.
+    """
+    sliced = df.withColumn("_slice", F.floor(F.col(at) / slice_size))
+    firsts = sliced.groupBy(*keys, "_slice").agg(F.min(at).alias("_first"))
+    following = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice"))
+    later = firsts.select(*keys, "_slice", following.alias("_later"))
+    inside = F.lead(at).over(Window.partitionBy(*keys, "_slice").orderBy(at))
+    joined = sliced.withColumn("_inside", inside).join(later, [*keys, "_slice"])
+    return joined.select(*df.columns, F.coalesce("_inside", "_later").alias(out_col))

@@ -10,9 +10,11 @@ from lakeshore.functions.cdc import (
     ORDER_ITEM_FIELDS,
     decode_changes,
     decode_messages,
+    event_time_from_millis,
     latest_change_per_key,
 )
 from lakeshore.operators.merge import match_counts
+from lakeshore.operators.scan import with_next
 from lakeshore.session import read_table, scratch_dir
 
 WINDOW_DURATION = "5 minutes"
@@ -78,6 +80,38 @@ def order_items_cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+DAY_MS = 86_400_000
+
+
+def change_periods(messages: DataFrame) -> DataFrame:
+    """Which values each order item had from when to when, from its change messages.
+
+    Of several changes of a key at one time the last to arrive counts.  A
+    deletion ends the period before it and starts none; the last period of a
+    key that still exists is open.
+    """
+    arrival = F.struct("broker_ts", "kafka_partition", "msg_offset")
+    changes = decode_changes(messages).filter("ts_ms is not null")
+    settled = changes.groupBy("Order_ID", "Product_ID", "ts_ms").agg(F.max_by(F.struct("op", "Amount", "Price_Sold", "Margin"), arrival).alias("last"))
+    ended = with_next(settled, ["Order_ID", "Product_ID"], "ts_ms", "next_ms", DAY_MS)
+    return ended.filter("last.op <> 'd'").select(
+        "Order_ID",
+        "Product_ID",
+        event_time_from_millis(F.col("ts_ms")).alias("valid_from"),
+        event_time_from_millis(F.col("next_ms")).alias("valid_to"),
+        "last.Amount",
+        "last.Price_Sold",
+        "last.Margin",
+    )
+
+
+def order_item_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table of all order items, written and read back."""
+    path = scratch_dir(spark, "order-item-periods")
+    change_periods(read_table(spark, tables_dir, "change_messages")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Product references across the snapshot and the decoded topic, as one SQL statement.
 PRODUCT_REFERENCE_SQL = """
 WITH snapshot_products AS (
@@ -218,3 +252,19 @@ SELECT CASE WHEN t.n IS NOT NULL THEN t.Order_ID ELSE s.Order_ID END AS Order_ID
        COALESCE(t.n, 0) AS target_rows, COALESCE(s.n, 0) AS source_rows
 FROM t FULL OUTER JOIN s ON t.Order_ID = s.Order_ID AND t.Product_ID = s.Product_ID
 """
+
+CHANGE_PERIODS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+settled AS (
+    SELECT key_order, key_product, op, ts_ms, Amount, Price_Sold, Margin FROM decoded
+    WHERE j IS NOT NULL AND key_order IS NOT NULL AND key_product IS NOT NULL AND op IN ('c', 'u', 'd') AND ts_ms IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY key_order, key_product, ts_ms ORDER BY broker_ts DESC, kafka_partition DESC, msg_offset DESC) = 1
+),
+ended AS (
+    SELECT *, lead(ts_ms) OVER (PARTITION BY key_order, key_product ORDER BY ts_ms) AS next_ms FROM settled
+)
+SELECT key_order AS Order_ID, key_product AS Product_ID, epoch_ms(ts_ms) AS valid_from, epoch_ms(next_ms) AS valid_to,
+       Amount, Price_Sold, Margin
+FROM ended WHERE op <> 'd'
+"""

@@ -17,8 +17,8 @@ The window query applies the watermark message by message in arrival order
 built-in ``withWatermark`` does, so its output does not depend on how the
 topic is cut into micro-batches.  It carries the running maximum event time
 and the still-open windows from batch to batch in a small state folder
-(``state/batch=<b>``).  ``native_window_totals`` gives the built-in
-per-micro-batch watermark for callers who prefer Spark's own state store.
+(``state/batch=<b>``).  ``native_totals`` writes the same totals with the
+built-in per-micro-batch watermark and Spark's own state store.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """Highest ``batch=<n>`` folder under ``root`` with n < batch_id."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
@@ -116,7 +116,7 @@ class WindowTotalsWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _latest_batch_before(spark, self.state_path, batch_id)
+        previous = latest_batch_before(spark, self.state_path, batch_id)
         if previous is None:
             open_windows = spark.createDataFrame([], STATE_SCHEMA)
             prior_max = None
@@ -253,17 +253,3 @@ def read_window_totals(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
 def read_alerts(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
     """All alerts written so far."""
     return spark.read.parquet(paths.alerts).drop("batch")
-
-
-def native_window_totals(messages: DataFrame) -> DataFrame:
-    """Built-in watermark variant: state store, watermark advanced per micro-batch.
-
-    Suitable for ``writeStream.outputMode('append')`` to a file sink; a message
-    counts unless its window ended at or before the previous batch's watermark.
-    """
-    decoded = decode_messages(messages, keep=[]).filter(F.col("event_time").isNotNull())
-    return (
-        decoded.withWatermark("event_time", f"{DELAY_SECONDS} seconds")
-        .groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds").alias("window"), "Product_ID")
-        .agg(F.sum(F.col("Price_Sold").cast("double")).alias("Total_Price_Sold_Per_5_Minutes"))
-    )

@@ -18,7 +18,7 @@ from lakeshore.operators.merge import (
     merged_state,
 )
 from lakeshore.operators.quality import assert_rows_satisfy
-from lakeshore.operators.scan import exclusive_running_max
+from lakeshore.operators.scan import exclusive_running_max, with_next
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -154,3 +154,29 @@ def test_row_check_fails_the_job(spark):
         assert_rows_satisfy(df, cond, "name present").count()
     good = df.filter(F.col("name").isNotNull())
     assert assert_rows_satisfy(good, cond, "name present").count() == 2
+
+
+def test_differences_between_versions(spark, workdir):
+    """Copies that come, go, return and change back, with nulls; also after older history is gone."""
+    schema = "id int, name string"
+    table = VersionedTable(spark, workdir)
+    table.adopt(spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], schema), at(0))
+    table.append(spark.createDataFrame([(1, "a"), (2, None), (4, "d")], schema), at(1))
+    table.update(F.col("id") == 3, {"name": F.lit("x")}, at(2))
+    table.update(F.col("id") == 3, {"name": F.lit("c")}, at(3))
+    table.delete(F.col("id") == 1, at(4))
+    found = lambda a, b: sorted(map(tuple, table.differences(a, b).collect()))
+    assert found(0, 4) == [(1, "a", 2, 0), (2, None, 1, 2), (4, "d", 0, 1)]
+    assert found(4, 0) == [(1, "a", 0, 2), (2, None, 2, 1), (4, "d", 1, 0)]
+    assert found(2, 3) == [(3, "c", 0, 1), (3, "x", 1, 0)] and found(1, 3) == found(2, 2) == []
+    table.retain(at(2))
+    assert found(2, 4) == [(1, "a", 3, 0), (3, "c", 0, 1), (3, "x", 1, 0)]
+    with pytest.raises(VersionNotAvailableError):
+        table.differences(0, 4)
+
+
+def test_next_value_is_found_across_slices(spark):
+    rng = random.Random(6)
+    rows = sorted({(rng.choice(["hot", "hot", "b", "c"]), rng.randrange(5000)) for _ in range(900)})
+    found = {(r["k"], r["at"]): r["next"] for r in with_next(spark.createDataFrame(rows, "k string, at long"), ["k"], "at", "next", 100).collect()}
+    assert found == {(k, a): (nk == k and na) or None for (k, a), (nk, na) in zip(rows, [*rows[1:], (None, None)])}
