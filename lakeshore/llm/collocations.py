@@ -5,12 +5,12 @@ in the whole collection also reaches its proportional part of that count in
 some shard.  A shard holds a few million words, far less than a tenth of a
 large collection, so the lowered count of 10 is one: shards leave nothing out.
 
-* In the first pass every shard counts all its words and shorter phrases.  The
-  counts are added up under a 64-bit hash, and the frequent ones are marked in
-  a bitmap of fixed size.
-* In the second pass every shard counts the candidates by their text: phrases
-  whose parts are all marked.  Their sums are exact.  A bitmap that fills up on
-  a very large collection leaves out less, which costs time but no phrase.
+* Every shard counts all its words and pairs, and in a further pass per length
+  the longer phrases whose parts are frequent.  These counts are added up
+  under a 64-bit hash, and what is frequent is marked in a bitmap of fixed size.
+* In the last pass every shard counts the candidates, which are the marked
+  phrases, by their text.  Their sums are exact.  A bitmap that fills up on a
+  very large collection leaves out less, which costs time but no phrase.
 """
 
 from __future__ import annotations
@@ -71,10 +71,10 @@ class Shard:
             self.runs[language].append(ids)
             self.size += len(ids)
 
-    def phrases(self, longest: int, marked: np.ndarray | None = None) -> Iterator[tuple[str, np.ndarray, int, np.ndarray, np.ndarray]]:
+    def phrases(self, longest: int, marked: np.ndarray, known: int) -> Iterator[tuple[str, np.ndarray, int, np.ndarray, np.ndarray]]:
         """Yields language, its words, and per length: the phrases' hashes and the places where one starts.
 
-        With ``marked``, the places are those where all shorter phrases inside are marked.
+        The places are those where all phrases inside are marked, as far as they have ``known`` words or fewer.
         """
         hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in self.numbers), np.uint64)
         for language, runs in self.runs.items():
@@ -86,7 +86,7 @@ class Shard:
                 if length > 1:
                     found = _mixed(found[:-1] + own[ids[length - 1 :]])
                     kept = kept[:-1] & kept[1:]
-                if marked is not None and length < longest:
+                if length <= known:
                     slot = found & np.uint64(BITMAP_BITS - 1)
                     kept = kept & (marked[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 yield language, ids, length, found, np.flatnonzero(kept)
@@ -110,24 +110,25 @@ def _sent(columns: dict[str, pa.Array | np.ndarray]) -> Iterator[pa.RecordBatch]
         yield batch.slice(start, ROWS_SENT)
 
 
-def frequent_parts(texts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """A bitmap of the hashes of all words and phrases shorter than ``longest`` that occur ``least`` times."""
+def _mark(texts: DataFrame, least: int, marked: np.ndarray, known: int, longest: int) -> np.ndarray:
+    """The bitmap with the phrases of ``known`` + 1 to ``longest`` words that occur ``least`` times added."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            for _, _, _, found, places in shard.phrases(longest - 1):
-                values, counts = np.unique(found[places], return_counts=True)
-                yield from _sent({"hash": values.view(np.int64), "n": counts})
+            for _, _, length, found, places in shard.phrases(longest, marked, known):
+                if length > known:
+                    values, counts = np.unique(found[places], return_counts=True)
+                    yield from _sent({"hash": values.view(np.int64), "n": counts})
 
     frequent = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     slot = F.col("hash").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
     pages = frequent.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    marked = np.zeros(BITMAP_BITS // 8, np.uint8)
+    more = marked.copy()
     for page in pages.toLocalIterator():  # no more than the bitmap's fixed size
         bits = np.frombuffer(page["bits"], np.uint8)
         start = (page["page"] - 1) * len(bits)
-        marked[start : start + len(bits)] = bits
-    return marked
+        more[start : start + len(bits)] |= bits
+    return more
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
@@ -136,12 +137,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     The empty phrase stands for all words of a language, whatever their number.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    marked = frequent_parts(texts, least, longest)
+    marked = _mark(texts, least, np.zeros(BITMAP_BITS // 8, np.uint8), 0, min(longest, 2))
+    for length in range(3, longest + 1):
+        marked = _mark(texts, least, marked, length - 1, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             words = pa.array(list(shard.numbers), pa.binary())
-            for language, ids, length, _, places in shard.phrases(longest, marked):
+            for language, ids, length, _, places in shard.phrases(longest, marked, longest):
                 if length == 1:
                     phrase = np.zeros(len(ids), np.int64)
                     yield from _sent({"lang": [language], "phrase": [b""], "n": [int((ids > 0).sum())]})
