@@ -10,17 +10,18 @@ that consist mostly of them.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.llm.batches import text_slices, utf8_values
-from lakeshore.session import read_table
+from lakeshore.session import cut_lineage, read_table
 
 WINDOW = 10
 #: Words of benchmark text in one automaton; a larger benchmark is matched in several passes.
@@ -197,13 +198,71 @@ def remove_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_
     the rest is searched again until no window is left.  Documents of which
     more than ``max_share`` of the words are hits go.  All columns stay; an
     ``n_chars`` column follows the new text.  Null and empty texts are kept.
+    The result is the same whether the benchmark fits one automaton or not.
     """
-    for part in _benchmark_parts(items, AUTOMATON_WORDS):
-        docs = docs.mapInArrow(_cut_passages(part, window, max_share), docs.schema)
+    parts = _benchmark_parts(items, AUTOMATON_WORDS)
+    if len(parts) == 1:
+        clean = docs.mapInArrow(_cut_passages(parts[0], window, max_share), docs.schema)
+    else:
+        cut = _cut_by_parts(docs, parts, window)
+        keyed = docs.withColumns(dict(zip(_TEXT_KEY, _text_key("text"))))
+        own = keyed.join(cut.withColumnRenamed("text", "_text"), _TEXT_KEY, "left")
+        kept = own.where(F.coalesce(F.col("_cut") <= max_share * F.col("_words"), F.lit(True)))
+        clean = kept.withColumn("text", F.when(F.col("text").isNotNull(), F.coalesce("_text", "text"))).select(docs.columns)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        docs = docs.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(kind))
-    return docs
+        clean = clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(kind))
+    return clean
+
+
+#: Two hashes together stand for a text.
+_TEXT_KEY = ["_one", "_two"]
+
+
+def _text_key(text: str) -> list[Column]:
+    return [F.xxhash64(text), F.xxhash64(F.lit(0), text)]
+
+
+def _cut_by_parts(docs: DataFrame, parts: list[list[tuple[int, bytes]]], window: int) -> DataFrame:
+    """Per text with hits: its key, the text without them, the words cut in all and the words it had.
+
+    Each part of the benchmark has a stage of its own, so one automaton is held at
+    a time.  The hits of all parts are cut together, and only texts that were cut are searched again.
+    """
+    opened = docs.where("text is not null").select(*[k.alias(n) for k, n in zip(_text_key("text"), _TEXT_KEY)], "text", F.lit(0).cast("long").alias("_cut"), F.lit(0).cast("long").alias("_words"))
+    done = None
+    while True:
+        found = [cut_lineage(opened.mapInArrow(_find_hits(part, window), "_one long, _two long, _hits array<int>").distinct()) for part in parts]
+        hits = functools.reduce(DataFrame.unionByName, found).groupBy(*_TEXT_KEY).agg(F.array_distinct(F.flatten(F.collect_list("_hits"))).alias("_hits"))
+        cut = opened.join(hits, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+        opened = cut_lineage(cut.mapInArrow(_cut_hits, opened.schema))
+        if opened.isEmpty():
+            return opened if done is None else done
+        done = opened if done is None else cut_lineage(done.join(opened, _TEXT_KEY, "left_anti").unionByName(opened))
+
+
+def _find_hits(part: list[tuple[int, bytes]], window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _matcher(part, window)
+        for batch in text_slices(batches, "text"):
+            hits = [np.flatnonzero(matcher.find(words_of(text))[0]).tolist() for text in utf8_values(batch, "text")]
+            rows = pa.RecordBatch.from_arrays([batch.column("_one"), batch.column("_two"), pa.array(hits, pa.list_(pa.int32()))], names=["_one", "_two", "_hits"])
+            yield rows.filter(pa.array([bool(h) for h in hits]))
+
+    return run
+
+
+def _cut_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "text"):
+        texts, cut, had = [], [], []
+        for text, hits, before, words in zip(utf8_values(batch, "text"), *(batch.column(c).to_pylist() for c in ("_hits", "_cut", "_words"))):
+            drop = np.zeros(len(words_of(text)), dtype=bool)
+            drop[hits] = True
+            texts.append(without_words(text, drop).decode())
+            cut.append(before + len(hits))
+            had.append(words or len(drop))
+        columns = [batch.column("_one"), batch.column("_two"), pa.array(texts), pa.array(cut, pa.int64()), pa.array(had, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["_one", "_two", "text", "_cut", "_words"])
 
 
 def _cut_passages(part: list[tuple[int, bytes]], window: int, max_share: float):

@@ -65,6 +65,27 @@ def test_windows_are_found_and_cut(spark, docs):
     assert decontamination.find_overlap(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("words_at_once", [500_000, 12])
+def test_cuts_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch, words_at_once):
+    """Made-up texts: passages of two items in one document, and one that closes up when another is cut."""
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", words_at_once)
+    one, two = [f"a{i}" for i in range(12)], [f"b{i}" for i in range(12)]
+    other = [f"c{i}" for i in range(60)]
+    items = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(two))], "item_id long, text string")
+    texts = {
+        1: " ".join([*one, *other[:9], *two]),  # 24 of 33 words
+        2: " ".join([*one, *other, *two]),
+        3: " ".join([*other[:20], *one[:6], *two, *one[6:], *other[20:]]),
+        4: " ".join(other), 5: None, 6: "", 7: " ".join([*one, *other, *two]),
+    }
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, n_chars int")
+    clean = {r["doc_id"]: (r["text"], r["n_chars"]) for r in decontamination.remove_overlap(docs, items).collect()}
+    rest, split = " ".join(other), f"{' '.join(other[:20])}\n{' '.join(other[20:])}"
+    words = {i: " ".join((t or "").split()) for i, (t, _) in clean.items()}
+    assert words == {2: rest, 3: " ".join(split.split()), 4: rest, 5: "", 6: "", 7: rest}
+    assert clean[5] == (None, 0) and clean[6] == ("", 0) and clean[4] == (rest, len(rest))
+
+
 @needs_vocabulary
 def test_token_counts_and_packed_ids_equal_the_library(docs):
     from tokenizers import Tokenizer
