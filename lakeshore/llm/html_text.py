@@ -49,15 +49,24 @@ IMPLIED_END = {"p": "p", "li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
 #: The path of an article or main element.
 ARTICLE_PATH = re.compile(r">(?:article|main)(?:\.[^>]*)?$")
+#: The path of the page itself.
+PAGE_PATH = re.compile(r">(?:html|body)(?:\.[^>]*)?$")
 #: First or last part of a class or id that marks furniture.
 FURNITURE_NAME = re.compile(
     r"ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed|s)?|promos?|promotion|cookies?|consent|gdpr|notices?|alert|nav|navbar|navigation"
     r"|menu|breadcrumbs?|sidebar|widgets?|footer|comments?|respond|disqus|share|sharing|social|related|recommended|newsletter|subscribe"
     r"|signup|login|popup|modal|overlay|search|pagination|pager|toolbar|copyright|disclaimer"
 )
+#: Parts of a class or id that say nothing about what an element holds.
+PLAIN_NAME = re.compile(
+    r"article|post|posts|entry|story|stories|page|site|content|text|body|main|box|block|area|section|wrap|wrapper|container|inner|outer|bar|list"
+    r"|items?|links?|buttons?|icons?|forms?|thread|slot|unit|top|bottom|left|right|inline|header|title|reader|user|c|js|[a-z]*\d\w*"
+)
 PAGE_HEADER_NAME = re.compile(r"header|masthead|topbar")
 #: A paragraph has this many characters outside links at least; shorter blocks may be labels or bylines.
 PARAGRAPH = 40
+#: The containers on the winning path must hold this part of the running text in the page's own best container.
+LEAST_ON_PATH = 0.25
 #: A form with this much text outside links, or with half of the page's, holds an article.
 ARTICLE = 500
 
@@ -97,6 +106,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             parts = re.split(r"[-_]+", name)
             if parts[0] in ("has", "with", "no"):
                 continue
+            if in_article and not all(FURNITURE_NAME.fullmatch(p) or PLAIN_NAME.fullmatch(p) for p in parts):
+                continue  # an article may have a section on share prices or related work
             if any(FURNITURE_NAME.fullmatch(p) or (not in_article and PAGE_HEADER_NAME.fullmatch(p)) for p in (parts[0], parts[-1])):
                 return True
     return bool(ROLE.search(attributes))
@@ -189,15 +200,23 @@ def without_forms(blocks: list[Block]) -> list[Block]:
 
 
 def whole_article(best: int, blocks: list[Block], paths: list[str]) -> int:
-    """The innermost container around ``best`` that holds all paragraphs of the article.
+    """The innermost container around ``best`` that holds all paragraphs of the article, and its headline.
 
     An article or main element bounds the article; without one, the page does.
+    Short lines beside the text, such as a headline above its container, belong
+    to it as long as no links lie beside them.
     """
     around = next(b.containers[: b.containers.index(best) + 1] for b in blocks if best in b.containers)
     bounds = [i for i, number in enumerate(around) if ARTICLE_PATH.search(paths[number])]
     around = around[bounds[-1] if bounds else 0 :]
     paragraphs = [b.containers for b in blocks if b.running >= PARAGRAPH and around[0] in b.containers]
-    return next((number for number in reversed(around) if all(number in c for c in paragraphs)), best)
+    found = next((number for number in reversed(around) if all(number in c for c in paragraphs)), best)
+    for wider in reversed(around[: around.index(found)]):
+        added = [b for b in blocks if wider in b.containers and found not in b.containers]
+        if PAGE_PATH.search(paths[wider]) or not all(b.running for b in added):
+            break
+        found = wider
+    return found
 
 
 def best_container(blocks: list[Block], paths: list[str]) -> tuple[int | None, float]:
@@ -217,14 +236,18 @@ def best_container(blocks: list[Block], paths: list[str]) -> tuple[int | None, f
 
 
 def main_text(page: str, winning_path: str | None) -> str:
-    """Blocks inside the containers on the winning path, or else inside the page's best container."""
+    """Blocks inside the containers on the winning path.
+
+    Where these hold little of the page's text, its article lies elsewhere, and
+    the page's own best container is taken.
+    """
     blocks, paths = read_blocks(page)
-    chosen = {number for number, path in enumerate(paths) if path == winning_path}
-    if not any(chosen.intersection(b.containers) for b in blocks):
-        chosen = {best_container(blocks, paths)[0]}
-        if chosen == {None}:
-            return "\n".join(b.text for b in blocks)
-    return "\n".join(b.text for b in blocks if chosen.intersection(b.containers))
+    inside = lambda chosen: [b for b in blocks if chosen.intersection(b.containers)]
+    running = lambda found: sum(b.running for b in found)
+    on_path = inside({number for number, path in enumerate(paths) if path == winning_path})
+    best, _ = best_container(blocks, paths)
+    own = blocks if best is None else inside({best})
+    return "\n".join(b.text for b in (on_path if on_path and running(on_path) >= LEAST_ON_PATH * running(own) else own))
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

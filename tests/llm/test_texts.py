@@ -202,6 +202,19 @@ def test_articles_in_parts_and_in_forms_are_whole():
     assert html_text.main_text("<body><form><div>Short.</div></form></body>", None) == "Short."
 
 
+def test_articles_keep_headlines_and_sections_with_odd_names():
+    """Made-up pages: a headline outside the text's container, an article off the winning path, furniture-like names."""
+    body = "The body of the text goes on for longer than that. " * 3
+    post = f"<div id=page><p><a href=/>Home of the made-up page</a></p><div class=post><h1>Title</h1><div class=entry-content><p>{body}</div><p>The end.</div></div>"
+    assert html_text.main_text(f"<body>{post}</body>", None) == f"Title\n{body.strip()}\nThe end."
+    stub = f"<body><div class=lead><p>Short.</div><div class=long><p>{body}</div></body>"
+    assert html_text.main_text(stub, ">body>div.lead") == html_text.main_text(stub, None)
+    names = ["related-work", "share-price", "comments-on-law", "alert-level"]
+    sections = "".join(f"<section class={name}><p>On {name}.</section>" for name in names)
+    furniture = "".join(f'<div class="{name}"><p>Made-up furniture.</div>' for name in ("comments", "comment-list comments-area", "share-buttons", "related-posts", "ad-300x250"))
+    assert html_text.main_text(f"<article><p>{body}{sections}{furniture}</article>", None) == "\n".join([body.strip(), *(f"On {name}." for name in names)])
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     urls = [None, "no url", "https://X.example.org/en/1?q", "http://example.org/en/2", "http://badexample.org", "http://a.com/fr/x#y", "http://com/de/", "http://a.net/fr/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
