@@ -103,12 +103,13 @@ def stock_of(df) -> list[tuple]:
     return sorted(((r["shelf"], r["item"], r["units"]) for r in df.collect()), key=str)
 
 
-def test_versioned_table_follows_a_plain_model(spark, workdir):
+@pytest.mark.parametrize("base_every", [2, 10])
+def test_versioned_table_follows_a_plain_model(spark, workdir, base_every):
     """Random stock movements on a table with repeated rows; every version equals a list kept beside it."""
     random_ = random.Random(3)
     schema = "shelf string, item string, units int"
     draw = lambda n: [(random_.choice("abc"), random_.choice(["nut", "bolt", None]), random_.randint(0, 4)) for _ in range(n)]
-    table = VersionedTable(spark, f"{workdir}/stock")
+    table = VersionedTable(spark, f"{workdir}/stock", base_every)
     rows = draw(12)
     table.adopt(spark.createDataFrame(rows, schema), at(0))
     states = [rows]
@@ -132,6 +133,21 @@ def test_versioned_table_follows_a_plain_model(spark, workdir):
         table.append(spark.createDataFrame([("a", "nut", 1, True)], schema + ", sold boolean"), at(8))
 
 
+def test_a_read_starts_from_the_last_base(spark, workdir):
+    """However many versions there are, a read opens one base and the changes after it; also after older history is gone."""
+    table = VersionedTable(spark, f"{workdir}/long", base_every=3)
+    table.adopt(spark.createDataFrame([("a", "nut", 0)], "shelf string, item string, units int"), at(0))
+    for step in range(1, 8):
+        table.update(F.col("units") >= 0, {"units": F.lit(step)}, at(step))
+    folders = lambda df: {f.rsplit("/", 2)[-2] + ("" if "/changes/" in f else " base") for f in df.inputFiles()}
+    assert folders(table.as_of_version(7)) == {"_version=6 base", "_version=7"}
+    assert folders(table.as_of_version(2)) == {"_version=0", "_version=1", "_version=2"}
+    table.retain(at(4))
+    reopened = VersionedTable(spark, f"{workdir}/long", base_every=3)
+    assert folders(reopened.as_of_version(7)) == {"_version=6 base", "_version=7"}
+    assert [stock_of(reopened.as_of_version(v)) for v in (4, 5, 6, 7)] == [[("a", "nut", v)] for v in (4, 5, 6, 7)]
+
+
 @pytest.mark.parametrize("cutoff", [2, 9])
 def test_retention_at_or_after_the_last_commit_keeps_the_table(spark, workdir, cutoff):
     rows = [("a", "nut", 1), ("a", "nut", 1), ("b", None, 2)]
