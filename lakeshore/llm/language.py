@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.batches import CACHED_WORDS, WordNumbers, ragged_positions, text_slices, text_values, worker_cache
-from lakeshore.llm.samples import labelled_sample, remainder
+from lakeshore.llm.samples import remainder, sample_by_label
 from lakeshore.session import read_table
 
 #: Documents that the field is fitted on at most, and how many runs of words are taken from each.
@@ -179,8 +179,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageField | None:
-    """Fits a field on at most ``rows`` of the documents that have a ``lang``; None without any."""
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), rows)
+    """Fits a field on at most ``rows`` of the documents that have a ``lang``, rare languages included; None without any."""
+    sample = sample_by_label(docs, "lang", rows)
     runs = sample.mapInArrow(_runs, "label string, run string").distinct().toPandas()  # at most rows * RUNS_PER_DOCUMENT runs of CHAIN words
     return fit([(r.label, r.run.split()) for r in runs.sort_values(["label", "run"]).itertuples()]) if len(runs) else None
 

@@ -19,6 +19,7 @@ from lakeshore.llm import (
     ngram_lm,
     packing,
     quality,
+    samples,
     token_counts,
     url_filter,
 )
@@ -258,6 +259,24 @@ def test_classifiers_on_held_out_texts(spark):
     assert [found[i]["lang_pred"] for i in (400, 401, 402)] == ["und"] * 3
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up words of three languages: one text has 300 copies, and one language has three texts among 700."""
+    parts = {"aa": ["the", "thing", "oning", "with"], "bb": ["que", "ción", "dora", "los"], "cc": ["szcz", "wych", "nych", "prze"]}
+    rng = random.Random(5)
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(40))
+    rows = [(i, "the with thing", "aa") for i in range(300)]
+    rows += [(i, text("aa" if i % 2 else "bb"), "aa" if i % 2 else "bb") for i in range(300, 700)]
+    rows += [(i, text("cc"), "cc") for i in range(700, 703)] + [(703, text("bb"), None), (None, text("bb"), "bb"), (704, None, "dd")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = samples.sample_by_label(docs, "lang", 24).collect()
+    assert collections.Counter(r["label"] for r in sample) == {"aa": 10, "bb": 10, "cc": 3, "dd": 1}
+    assert len({r["text"] for r in sample}) == 24
+    new = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 5)], "doc_id long, text string, lang string")
+    found = language.identify_languages(new, language.train_languages(docs, 60)).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
+    assert language.train_languages(docs.where("lang is null")) is None
+
+
 def test_code_switched_text_is_labelled_piece_by_piece():
     model = language.fit([("aa", ["the", "thing", "with", "oning"] * 8), ("bb", ["que", "dora", "los", "ción"] * 8)] * 8)
     words = ["the", "thing", "with", "oning", "que", "dora", "los", "ción"]
