@@ -1,11 +1,13 @@
 """Exact Jaccard self-join of documents by a count-vector R-tree.
 
 A document is its set of five-word shingles.  Two sets of which one is at least
-``LEAST_SHARE`` of their union share one of their first shingles, in any fixed
-order; rare shingles come first here, so few texts share one by chance.
-Documents that share one meet in a block.  Within a block every set is a point:
-its shingles hashed into groups and counted.  An R-tree over the points bounds
-the overlap of a set with a whole node by the sum of the smaller coordinates.
+``LEAST_SHARE`` of their union share many of their first shingles, in any fixed
+order; rare shingles come first here, so few texts share them by chance.  A
+document that has too few of its first shingles in common with all others is
+similar to none.  The others meet in a block for each shingle that they share.
+Within a block every set is a point: its shingles hashed into groups and counted.
+An R-tree over the points bounds the overlap of a set with a whole node by the sum
+of the smaller coordinates.
 Documents connected by the bound alone form clusters; the shingles of a document
 go to its cluster once, and pairs are compared exactly there.  Equal sets are one
 point, and documents already connected are not compared again, so groups of
@@ -30,6 +32,8 @@ from lakeshore.session import cut_lineage, read_table
 
 SHINGLE = 5
 LEAST_SHARE = (80, 100)
+#: A set has one more key for every so many shingles; two similar sets share that many keys, instead of one.
+SHARED_SPAN = 10
 #: Shingles in one block task; blocks with more are cut into parts.
 PART_SHINGLES = 4_000_000
 #: Up to this many document ids are sent to all executors; more are joined by a shuffle.
@@ -150,7 +154,8 @@ def _describe(stored: bytes):
                     keys.append([])
                     continue
                 seen.add(digest)
-                keys.append(found[: len(found) - -(-part * len(found) // whole) + 1].view(np.int64))
+                least = -(-part * len(found) // whole)  # what a similar set has in common with this one
+                keys.append(found[: len(found) - least + len(found) // SHARED_SPAN + 1].view(np.int64))
             columns = {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64())), "point": pa.array(points, pa.binary())}
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | columns)
 
@@ -343,12 +348,30 @@ def _connect_members(members: DataFrame, link: Callable[[DataFrame], DataFrame])
     return links.select("a", "b").unionByName(link(places.distinct()).select("a", "b"))
 
 
+def _with_hubs(keys: DataFrame) -> DataFrame:
+    """The keys that different sets share, each with the smallest digest of these sets as its ``hub``."""
+    same_key = Window.partitionBy("key")
+    return keys.select("key", "digest", F.min("digest").over(same_key).alias("hub"), F.max("digest").over(same_key).alias("top")).where("hub < top")
+
+
+def _of_shared_keys(keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """The shared keys of the sets that have enough of them to be similar to another set.
+
+    The more texts there are, the more of them share a key or two by chance, and
+    would meet in blocks for nothing.  Of similar sets, the first common shingles are
+    keys of both: one, and one more for every ``SHARED_SPAN`` shingles of the smaller.
+    """
+    part, whole = LEAST_SHARE
+    shared = cut_lineage(_with_hubs(keys).select("key", "digest").distinct())
+    smallest = F.ceil(F.col("n_shingles") * part / whole)  # size of the smallest set that can be similar
+    enough = shared.groupBy("digest").count().join(classes, "digest").where(F.col("count") >= F.floor(smallest / SHARED_SPAN) + 1)
+    return shared.join(enough.select("digest"), "digest", "left_semi")
+
+
 def _similar_sets(docs: DataFrame, described: DataFrame, classes: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar documents; of equal sets only the first document takes part."""
-    keys = described.select(F.explode("keys").alias("key"), "digest")
-    same_key = Window.partitionBy("key")
-    hubs = keys.select("digest", F.min("digest").over(same_key).alias("hub"), F.max("digest").over(same_key).alias("top"))
-    members = hubs.where("hub < top").select("hub", "digest").distinct().join(classes, "digest")
+    hubs = _with_hubs(_of_shared_keys(described.select(F.explode("keys").alias("key"), "digest"), classes))
+    members = hubs.select("hub", "digest").distinct().join(classes, "digest")
     members = cut_lineage(members.select("hub", F.col("first_id").alias("doc_id"), "n_shingles", (F.col("hub") == F.col("digest")).alias("is_hub")))
     points = described.select("doc_id", "n_shingles", F.col("point").alias("value"))
     near = _connect_members(_of_like_size(members), lambda places: _link_blocks(places.join(points, "doc_id"), _connect_points))

@@ -152,6 +152,18 @@ def test_components_equal_all_pairs(docs, monkeypatch, part):
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_only_a_rare_phrase_are_not_compared(spark, monkeypatch):
+    met, like_size = [], jaccard_join._of_like_size
+    monkeypatch.setattr(jaccard_join, "_of_like_size", lambda members: met.extend(r["doc_id"] for r in members.collect()) or like_size(members))
+    rng = random.Random(3)
+    phrases = [" ".join(f"{letter}{i // 2}" for letter in "abcde") for i in range(20)]  # each in two texts
+    rows = [(i, " ".join(rng.choices([f"w{k}" for k in range(50)], k=100)) + " " + phrase) for i, phrase in enumerate(phrases)]
+    rows.append((20, rows[0][1] + " end"))
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(met) == {0, 20}
+    assert found == {i: i % 20 for i in range(21)}
+
+
 def test_one_row_of_each_group_and_all_without_an_id_stay(spark):
     one, other = texts()[3], texts()[-5]
     rows = [(1, one), (1, one), (2, one), (3, other), (3, other), (4, "alone"), (None, one), (None, "no id")]
