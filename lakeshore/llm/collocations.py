@@ -9,7 +9,7 @@ large collection, so the lowered count of 10 is one: shards leave nothing out.
   the longer phrases whose parts are frequent.  These counts are added up
   under a 64-bit hash, and what is frequent is marked in a bitmap of fixed size.
 * In the last pass every shard counts the candidates, which are the marked
-  phrases, by their text.  Their sums are exact.  A bitmap that fills up on a
+  phrases, by their text, and sends them compressed by part of the hashes.  Their sums are exact.  A bitmap that fills up on a
   very large collection leaves out less, which costs time but no phrase.
 """
 
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.batches import WordNumbers, text_slices, utf8_values
+from lakeshore.llm.batches import WordNumbers, packed, text_slices, unpacked, utf8_values
 from lakeshore.session import cut_lineage, read_table
 
 LEAST_COUNT, LONGEST = 10, 3
@@ -36,7 +36,10 @@ UNKNOWN_LANGUAGE = "und"
 
 SHARD_WORDS = 1_000_000
 BITMAP_BITS = 1 << 27
-ROWS_SENT = 200_000
+#: Hashes with the same leading bits are added up together; this many bits are left within such a group.
+GROUP_BITS = 24
+#: Counted phrases that are held before equal ones are added up.
+PHRASES_HELD = 1_000_000
 #: Ends a piece; this byte is in no UTF-8 text.
 BREAK = b"\xff"
 _PIECE_ENDS = b".,;:!?\n\x0b\f\r"
@@ -104,23 +107,56 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
         yield shard
 
 
-def _sent(columns: dict[str, pa.Array | np.ndarray]) -> Iterator[pa.RecordBatch]:
-    batch = pa.RecordBatch.from_pydict(columns)
-    for start in range(0, batch.num_rows, ROWS_SENT):
-        yield batch.slice(start, ROWS_SENT)
+def parts_of(hashes: np.ndarray) -> np.ndarray:
+    """The leading bits of 32-bit hashes."""
+    return (hashes >> np.uint32(GROUP_BITS)).astype(np.int32)
+
+
+def hash_groups(hashes: np.ndarray, least: int) -> pa.RecordBatch:
+    """How often each 32-bit hash occurs, counted up to ``least``: ``part, n, data`` with a row for each group of hashes."""
+    values, counts = np.unique(hashes, return_counts=True)
+    parts = parts_of(values)
+    cuts = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(values))
+    inside, counts = (values & np.uint32((1 << GROUP_BITS) - 1)).astype(np.int64), np.minimum(counts, least)
+    spans = list(zip(cuts, cuts[1:]))
+    data = [packed([np.diff(inside[start:stop], prepend=0), counts[start:stop]]) for start, stop in spans]
+    return pa.RecordBatch.from_arrays([pa.array(parts[cuts[:-1]]), pa.array(np.diff(cuts).astype(np.int32)), pa.array(data, pa.binary())], names=["part", "n", "data"])
+
+
+def frequent_hashes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The hashes that occur ``least`` times, from rows of ``hash_groups`` in order of their part."""
+
+    def frequent() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"hash": np.flatnonzero(counts >= least) + (part << GROUP_BITS)})
+
+    part, counts = None, np.zeros(0, np.int64)
+    for batch in batches:
+        for row in range(batch.num_rows):
+            number, n, data = (batch.column(name)[row].as_py() for name in ("part", "n", "data"))
+            if number != part:
+                if part is not None:
+                    yield frequent()
+                part, counts = number, np.zeros(1 << GROUP_BITS, np.uint32)
+            gaps, times = unpacked(data, 2, n)
+            at = np.cumsum(gaps.astype(np.int64))
+            counts[at] = np.minimum(counts[at] + times, least)
+    if part is not None:
+        yield frequent()
 
 
 def _mark(texts: DataFrame, least: int, marked: np.ndarray, known: int, longest: int) -> np.ndarray:
-    """The bitmap with the phrases of ``known`` + 1 to ``longest`` words that occur ``least`` times added."""
+    """The bitmap with the phrases of ``known`` + 1 to ``longest`` words that occur ``least`` times added.
+
+    Phrases that share a hash count together, which marks too many but leaves none out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            for _, _, length, found, places in shard.phrases(longest, marked, known):
-                if length > known:
-                    values, counts = np.unique(found[places], return_counts=True)
-                    yield from _sent({"hash": values.view(np.int64), "n": counts})
+            phrases = shard.phrases(longest, marked, known)
+            yield hash_groups(np.concatenate([found[places].astype(np.uint32) for _, _, length, found, places in phrases if length > known]), least)
 
-    frequent = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counted = texts.mapInArrow(run, "part int, n int, data binary").repartition("part").sortWithinPartitions("part")
+    frequent = counted.mapInArrow(lambda batches: frequent_hashes(batches, least), "hash long")
     slot = F.col("hash").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
     pages = frequent.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     more = marked.copy()
@@ -131,6 +167,51 @@ def _mark(texts: DataFrame, least: int, marked: np.ndarray, known: int, longest:
     return more
 
 
+def phrase_groups(languages: list[str], phrases: pa.BinaryArray, parts: np.ndarray, language: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Counted phrases as ``part, n, languages, texts, data``, a compressed row for each part."""
+    order = np.argsort(parts, kind="stable")
+    parts, language, counts = parts[order], language[order], counts[order]
+    phrases = phrases.take(pa.array(order))
+    cuts = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
+    ends = np.append(0, np.cumsum(pc.binary_length(phrases).to_numpy(), dtype=np.int64))
+    text = phrases.buffers()[2] or pa.py_buffer(b"")
+    rows = {"part": parts[cuts[:-1]], "n": np.diff(cuts).astype(np.int32), "languages": [languages] * (len(cuts) - 1), "texts": [], "data": []}
+    for start, stop in zip(cuts, cuts[1:]):
+        rows["texts"].append(pa.compress(text[int(ends[start]) : int(ends[stop])], codec="zstd", asbytes=True))
+        rows["data"].append(packed([np.diff(ends[start : stop + 1]), counts[start:stop], language[start:stop]]))
+    return pa.RecordBatch.from_pydict(rows, schema=pa.schema({"part": pa.int32(), "n": pa.int32(), "languages": pa.list_(pa.string()), "texts": pa.binary(), "data": pa.binary()}))
+
+
+def summed_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, n`` of the phrases that occur ``least`` times, from rows of ``phrase_groups`` in order of their part."""
+
+    def added(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(["lang", "phrase", "n"])
+
+    def frequent(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        total = added(tables)
+        yield from total.filter(pc.or_(pc.greater_equal(total["n"], least), pc.equal(total["phrase"], b""))).to_batches()
+
+    part, tables, fresh = None, [], 0
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
+            if row["part"] != part:
+                if tables:
+                    yield from frequent(tables)
+                part, tables, fresh = row["part"], [], 0
+            sizes, counts, language = unpacked(row["data"], 3, row["n"]).astype(np.int64)
+            offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            text = pa.decompress(row["texts"], int(offsets[-1]), codec="zstd")
+            phrases = pa.Array.from_buffers(pa.binary(), row["n"], [None, pa.py_buffer(offsets), text])
+            tables.append(pa.table({"lang": pa.array(row["languages"], pa.string()).take(pa.array(language)), "phrase": phrases, "n": counts}))
+            fresh += row["n"]
+            if fresh > PHRASES_HELD:
+                tables, fresh = [added(tables)], 0
+    if tables:
+        yield from frequent(tables)
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
     """Exact counts ``lang, phrase, n`` of all phrases of 1 to ``longest`` words that occur ``least`` times.
 
@@ -143,22 +224,23 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            words = pa.array(list(shard.numbers), pa.binary())
-            for language, ids, length, _, places in shard.phrases(longest, marked, longest):
+            words, languages = pa.array(list(shard.numbers), pa.binary()), list(shard.runs)
+            found = [(pa.array([b""] * len(languages), pa.binary()), np.zeros(len(languages), np.int32), np.arange(len(languages)), np.array([sum(int((ids > 0).sum()) for ids in runs) for runs in shard.runs.values()]))]
+            for language, ids, length, hashes, places in shard.phrases(longest, marked, longest):
                 if length == 1:
                     phrase = np.zeros(len(ids), np.int64)
-                    yield from _sent({"lang": [language], "phrase": [b""], "n": [int((ids > 0).sum())]})
                 # A phrase is numbered by the one without its last word and that word.
                 keys = phrase[places] * len(words) + ids[places + length - 1]
                 _, first, same, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
                 phrase[places] = same
-                parts = [words.take(pa.array(ids[places[first] + k])) for k in range(length)]
-                joined = pc.binary_join_element_wise(*parts, b" ")
-                yield from _sent({"lang": pa.array([language]).take(pa.array(np.zeros(len(counts), np.int64))), "phrase": joined, "n": counts})
-
-    counted = texts.mapInArrow(run, "lang string, phrase binary, n long")
-    total = counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-    return total.where((F.col("n") >= least) | (F.col("phrase") == ""))
+                first = places[first]
+                joined = pc.binary_join_element_wise(*[words.take(pa.array(ids[first + k])) for k in range(length)], b" ")
+                found.append((joined, parts_of(hashes[first].astype(np.uint32)), np.full(len(first), languages.index(language)), counts))
+            phrases, parts, owner, counts = zip(*found)
+            yield phrase_groups(languages, pa.concat_arrays(phrases), np.concatenate(parts), np.concatenate(owner), np.concatenate(counts))
+
+    sent = texts.mapInArrow(run, "part int, n int, languages array<string>, texts binary, data binary").repartition("part").sortWithinPartitions("part")
+    return sent.mapInArrow(lambda batches: summed_phrases(batches, least), "lang string, phrase binary, n long").withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _part(start: Column | int, length: Column | int) -> Column:

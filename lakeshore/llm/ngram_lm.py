@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.batches import CACHED_WORDS, WordHashes, text_slices, utf8_values, worker_cache
+from lakeshore.llm.batches import CACHED_WORDS, WordHashes, packed, text_slices, unpacked, utf8_values, worker_cache
 from lakeshore.llm.elias_fano import EliasFano
 from lakeshore.llm.samples import remainder
 from lakeshore.session import cut_lineage, read_table
@@ -123,17 +123,6 @@ def pair_keys(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(16)
 
 
-def packed(columns: list[np.ndarray]) -> bytes:
-    """Columns of 64-bit numbers, compressed byte by byte place."""
-    planes = np.stack([c.astype(np.uint64) for c in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes, columns: int, rows: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, columns * rows * 8, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(columns, 8, rows).transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
-
-
 DEALT = "shard int, kind int, n int, texts binary, data binary"
 
 

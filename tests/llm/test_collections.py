@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeshore.llm import collocations, hard_negatives, line_dedup
@@ -49,6 +50,27 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, shard_words):
     assert collocations.mine_collocations(frame.limit(0)).count() == 0
 
 
+def test_phrase_hashes_are_counted_and_sent_in_few_bytes():
+    rng = np.random.default_rng(1)
+    hashes = rng.integers(0, 1 << 32, 400_000, dtype=np.uint32)
+    hashes[:9] = hashes[9]
+    hashes[20:28] = hashes[28]
+    sent = collocations.hash_groups(hashes, 10)
+    assert sum(map(len, sent.column("data").to_pylist())) < 3 * len(hashes)
+    halves = [collocations.hash_groups(part, 10).to_pylist() for part in (hashes[:5], hashes[5:])]
+    rows = pa.RecordBatch.from_pylist(sorted(halves[0] + halves[1], key=lambda row: row["part"]), sent.schema)
+    assert [h for batch in collocations.frequent_hashes([rows], 10) for h in batch.column("hash").to_pylist()] == [int(hashes[9])]
+
+
+def test_counted_phrases_are_added_up_by_language_and_text(monkeypatch):
+    monkeypatch.setattr(collocations, "PHRASES_HELD", 2)
+    texts, parts = pa.array([b"a b", b"", b"c", b"a b"], pa.binary()), np.array([3, 0, 3, 3], np.int32)
+    sent = collocations.phrase_groups(["xx", "yy"], texts, parts, np.array([0, 1, 0, 1]), np.array([4, 1, 2, 9]))
+    rows = pa.RecordBatch.from_pylist(sorted(sent.to_pylist() * 3, key=lambda row: row["part"]), sent.schema)
+    found = [tuple(row.values()) for batch in collocations.summed_phrases([rows], 10) for row in batch.to_pylist()]
+    assert sorted(found) == [("xx", b"a b", 12), ("yy", b"", 3), ("yy", b"a b", 27)]
+
+
 def test_registered_collocations_are_ranked_by_language(spark, workdir):
     rows = [("bb", "one two. " * 12 + "three four. " * 12 + "two one. " * 10), ("aa", "x y " * 5)]
     spark.createDataFrame(rows, "lang string, text string").write.parquet(f"{workdir}/documents.parquet")
