@@ -36,7 +36,9 @@ LONG_SENTENCE = 32
 
 #: All white space but the four separator control characters, which the vocabulary keeps.
 WORD = re.compile(r"[\S\x1c-\x1f]+")
-#: Latin-1 letters, then ASCII marks but the apostrophe: one pre-token each.
+#: ASCII marks but the apostrophe.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Latin-1 letters, then such marks: one pre-token each.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’)\]]*$")
 
@@ -58,7 +60,7 @@ class WordIds:
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.numbers = WordNumbers()  # the end mark is the first word
         self.numbers[None] = 0
-        self.parts: dict[str, list[int]] = {"": []}
+        self.parts: dict[str, tuple[int, ...]] = {"": ()}
         self.ids = np.array([END_ID], dtype=np.uint32)
         self.starts, self.sizes = np.array([0]), np.array([1])
         self.ends_sentence = np.array([True])
@@ -72,18 +74,23 @@ class WordIds:
         self.ids = self.ids[: self.starts[words]]
         self.starts, self.sizes, self.ends_sentence = self.starts[:words], self.sizes[:words], self.ends_sentence[:words]
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> tuple[int, ...]:
         """Ids of one lower-case pre-token of Latin-1 letters, or of ASCII marks."""
-        if part not in self.parts:
+        ids = self.parts.get(part)
+        if ids is None:
             mapped = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
-            self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(mapped)]
-        return self.parts[part]
+            ids = self.parts[part] = tuple([t.id for t in self.tokenizer.model.tokenize(mapped)])
+        return ids
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> tuple[int, ...]:
         """Ids of a word; the usual ones skip the general rules for normalising and splitting."""
+        letters = word.rstrip(MARKS)
+        if letters.isascii() and letters.isalpha():
+            ids = self._part(letters.lower())
+            return ids if len(letters) == len(word) else ids + self._part(word[len(letters) :])
         if plain := PLAIN_WORD.fullmatch(word):
             return self._part(plain[1].lower()) + self._part(plain[2])
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, tokens of each text (with its end id), and the places after sentences."""
@@ -122,14 +129,18 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[
     full length, except at a power of two.
     """
     at = [0, *places.tolist()]
-    exact: dict[int, list[int]] = {}
     power = window // 2 if window & (window - 1) == 0 else 1 << (window.bit_length() - 1)
     positions = np.array(at)
+    # Pairs of places a power of two apart, by the later place.
+    later, sooner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     while power >= 32:
         found = np.searchsorted(positions, positions - power)
-        for here in np.flatnonzero((positions[found] == positions - power)).tolist():
-            exact.setdefault(here, []).append(int(found[here]))
+        later.append(np.flatnonzero(positions[found] == positions - power))
+        sooner.append(found[later[-1]])
         power //= 2
+    order = np.argsort(np.concatenate(later), kind="stable")
+    exact_ends, exact_starts = [*np.concatenate(later)[order].tolist(), len(at)], np.concatenate(sooner)[order].tolist()
+    exact = 0
     cost, came_from = [0] * len(at), [0] * len(at)
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # cost + position ascending, with the place
     for here, extra in enumerate(penalties.tolist(), 1):
@@ -138,7 +149,9 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[
             queue.popleft()
         best, source = queue[0]
         best += window - position
-        for earlier in exact.get(here, ()):
+        while exact_ends[exact] == here:
+            earlier = exact_starts[exact]
+            exact += 1
             if cost[earlier] < best:
                 best, source = cost[earlier], earlier
         best += extra
@@ -154,14 +167,20 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[
     return cuts[::-1]
 
 
+def merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The different values of two ascending arrays, ascending; a stable sort only merges them."""
+    both = np.sort(np.concatenate((one, other)), kind="stable")
+    return both[np.diff(both, prepend=both[:1] - 1) > 0]
+
+
 def cut_places(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows may end, and what each place costs."""
-    sure = np.union1d(doc_ends, sentence_ends)
+    sure = merged(doc_ends, sentence_ends)
     gaps = np.diff(sure, prepend=0)
     step = min(LONG_SENTENCE, window)
     inside = (gaps - 1) // step
     within = ragged_positions(np.zeros(len(gaps), np.int64), inside) + 1
-    places = np.union1d(sure[sure > 0], np.repeat(sure - gaps, inside) + within * step)
+    places = merged(sure[sure > 0], np.repeat(sure - gaps, inside) + within * step)
     penalty = np.where(np.isin(places, doc_ends), 0, np.where(np.isin(places, sure), SENTENCE_PENALTY, INSIDE_PENALTY))
     return places, penalty + WINDOW_PENALTY
 
@@ -185,7 +204,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
             ids, sizes, sentence_ends = encode_batch(words, batch)
             doc_ends = np.cumsum(sizes)
             cuts = np.array(choose_cuts(*cut_places(doc_ends, sentence_ends, window), window))
-            stops = np.union1d(doc_ends, cuts)
+            stops = merged(doc_ends, cuts)
             starts = np.append(0, stops[:-1])
             doc, filled = np.searchsorted(doc_ends, stops), np.searchsorted(cuts, stops)
             binary = pa.Array.from_buffers(

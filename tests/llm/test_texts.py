@@ -120,6 +120,20 @@ def test_ids_are_the_same_when_words_are_forgotten(monkeypatch):
         assert len(small.numbers) == len(small.starts) and ids.tolist() == [*whole.tokenizer.encode(text, add_special_tokens=False).ids, 1] and sizes.tolist() == [len(ids)]
 
 
+@needs_vocabulary
+def test_plain_words_are_encoded_without_the_general_rules():
+    words = packing.WordIds(f"{FOLDER}/word_bpe_49k.json")
+    samples = ["Word", "word,", "WORD...", "_a_", "it's", "x_1", "é", "Été!", "...", "a`b", "ß)", "end.\""]
+    expected = [tuple(words.tokenizer.encode(w, add_special_tokens=False).ids) for w in samples]
+    assert [tuple(words._word(w)) for w in samples] == expected
+
+
+def test_ascending_arrays_are_merged():
+    a, b = np.array([1, 4, 4, 9]), np.array([2, 4, 10])
+    assert packing.merged(a, b).tolist() == [1, 2, 4, 9, 10]
+    assert packing.merged(a[:0], b[:0]).tolist() == []
+
+
 def test_cuts_cost_least():
     rng = random.Random(1)
     for _ in range(50):
