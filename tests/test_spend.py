@@ -202,6 +202,19 @@ def test_publishing_equals_sequential_loads(spark, workdir):
     assert publishing.read_dimensions(spark, lake).count() == len(dims)
 
 
+def test_only_existing_zones_are_overwritten_partition_by_partition(spark, workdir, monkeypatch):
+    writer, options = type(spark.range(1).write), []
+    set_option = writer.option
+    monkeypatch.setattr(writer, "option", lambda self, key, value: options.append(value) or set_option(self, key, value))
+    zone = f"{workdir}/zone"
+    load = lambda rows: publishing._replace_partitions(spark.createDataFrame(rows, "unit string, year int, n int"), zone, ["unit", "year"])
+    load([("u1", 2020, 1), ("u1", 2021, 2), ("u2", None, 3)])
+    assert "dynamic" not in options
+    load([("u1", 2021, 4), ("u2", None, 5), ("u3", 2020, 6)])
+    assert "dynamic" in options
+    assert {(r.unit, r.year, r.n) for r in spark.read.parquet(zone).collect()} == {("u1", 2020, 1), ("u1", 2021, 4), ("u2", None, 5), ("u3", 2020, 6)}
+
+
 def test_failed_zone_holds_the_last_invalid_file(spark, workdir):
     lake = SpendLake(workdir)
     publishing.curate(lines_frame(spark, _files_for_publishing()), lake)
